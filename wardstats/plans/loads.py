@@ -29,16 +29,35 @@ class Backlog:
     instead of one per facility, for multi-week backfill files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, per_week: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        per_week: bool = False,
+        tables: dict[str, DataFrame] | None = None,
+        rejected: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.per_week = per_week
+        self.tables = dict(tables or {})
+        if rejected is not None:
+            self.rejected = rejected
 
     def table(self, name: str) -> DataFrame:
+        """A table of the root, unless ``tables`` supplies it (a store table, a micro-batch)."""
+        if name in self.tables:
+            return self.tables[name]
         return read_table(self.spark, self.root, name)
 
     @cached_property
     def manifest(self) -> DataFrame:
+        if "feed_files" in self.tables:
+            files = self.tables["feed_files"]
+            return files.select(
+                "file_id", "file_name", "feed_kind", "snapshot_date", "arrived_at",
+                F.struct("arrived_at", "file_id").alias("load_order"),
+            )
         return feed_manifest(self.spark, self.root)
 
     @cached_property

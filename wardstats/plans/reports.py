@@ -366,3 +366,37 @@ FROM m
 
 EMERGENCY_SERVICE_MAP_SQL = _MAP_SQL.format(extra="")
 EMERGENCY_MAP_FILTERED_SQL = _MAP_SQL.format(extra="AND state = 'CA' AND emergency_service")
+
+
+def dashboard_datasets(spark: SparkSession, root: str, week: str = DEFAULT_WEEK) -> dict[str, DataFrame]:
+    """Every dataset of the weekly dashboard and the map page for ``week``, by name."""
+    return {
+        "available_weeks": available_weeks(spark, root),
+        "record_count_trend": record_count_trend(spark, root, week),
+        "record_count_summary": record_count_summary(spark, root, week),
+        "recent_bed_summary": recent_bed_summary(spark, root, week),
+        "occupancy_by_rating": occupancy_by_rating(spark, root, week),
+        "capacity_vs_covid_trend": capacity_vs_covid_trend(spark, root, week),
+        "covid_trend_extent": covid_trend_extent(spark, root, week),
+        "covid_by_rating_trend": covid_by_rating_trend(spark, root, week),
+        "covid_totals_trend": covid_totals_trend(spark, root, week),
+        "covid_by_state": covid_by_state(spark, root, week),
+        "facility_filter_options": facility_filter_options(spark, root),
+        "emergency_service_map": emergency_service_map(spark, root),
+    }
+
+
+def weekly_dashboard_bundle(spark: SparkSession, root: str, week: str = DEFAULT_WEEK) -> DataFrame:
+    """All dashboard datasets for ``week`` as one frame of (report, row_json).
+
+    Each report keeps its own plan; the union lets one action compute them
+    all, and a consumer splits the rows by ``report``.
+    """
+    parts = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        for name, df in dashboard_datasets(spark, root, week).items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
