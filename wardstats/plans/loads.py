@@ -280,3 +280,169 @@ def rating_load_counts(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "load_rank", "rows_read", "rows_kept", "rated_rows", "rejected",
         "facilities_inserted", "facilities_updated", "ratings_inserted",
     )
+
+
+# Reference SQL for the cleaning and loading jobs, over the feed and stored
+# tables registered as views under their own names. Tests run it in an
+# embedded SQL engine and compare it with the DataFrame jobs.
+
+_TOKENS_SQL = (
+    "('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None', 'NaN', "
+    "'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
+)
+
+
+def _nz(col: str, alias: str) -> str:
+    return f"CASE WHEN {col} IN {_TOKENS_SQL} THEN NULL ELSE {col} END AS {alias}"
+
+
+def _num(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({col} AS DECIMAL(18,4)) END"
+
+
+def _week(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d')::DATE "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y/%m/%d')::DATE "
+        f"WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN try_strptime({col}, '%m/%d/%Y')::DATE END"
+    )
+
+
+_CAPACITY_BATCH_SQL = f"""
+n AS (
+  SELECT file_id, line_no,
+    {_nz('hospital_pk', 'pk')}, {_nz('collection_week', 'wt')},
+    {_nz('all_adult_hospital_beds_7_day_avg', 'ab_t')},
+    {_nz('all_adult_hospital_inpatient_bed_occupied_7_day_avg', 'ao_t')},
+    {_nz('all_pediatric_inpatient_beds_7_day_avg', 'pb_t')},
+    {_nz('all_pediatric_inpatient_bed_occupied_7_day_avg', 'po_t')},
+    {_nz('total_icu_beds_7_day_avg', 'ib_t')},
+    {_nz('icu_beds_used_7_day_avg', 'io_t')},
+    {_nz('inpatient_beds_used_covid_7_day_avg', 'bc_t')},
+    {_nz('staffed_icu_adult_patients_confirmed_covid_7_day_avg', 'ic_t')},
+    {_nz('hospital_name', 'name')}, {_nz('address', 'address')}, {_nz('zip', 'zip')},
+    {_nz('fips_code', 'fips')}, {_nz('state', 'state')}, {_nz('geocoded_hospital_address', 'pt')}
+  FROM capacity_feed),
+b AS (
+  SELECT * FROM n WHERE regexp_full_match(pk, '[0-9]{{6}}') AND wt IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_id, pk ORDER BY line_no) = 1),
+s1 AS (
+  SELECT file_id, line_no, pk, wt,
+    CASE WHEN {_num('ab_t')} >= 0 THEN {_num('ab_t')} END AS ab,
+    CASE WHEN {_num('ao_t')} >= 0 THEN {_num('ao_t')} END AS ao,
+    CASE WHEN {_num('pb_t')} >= 0 THEN {_num('pb_t')} END AS pb,
+    CASE WHEN {_num('po_t')} >= 0 THEN {_num('po_t')} END AS po,
+    CASE WHEN {_num('ib_t')} >= 0 THEN {_num('ib_t')} END AS ib,
+    CASE WHEN {_num('io_t')} >= 0 THEN {_num('io_t')} END AS io,
+    CASE WHEN {_num('bc_t')} >= 0 THEN {_num('bc_t')} END AS bc,
+    CASE WHEN {_num('ic_t')} >= 0 THEN {_num('ic_t')} END AS ic
+  FROM b),
+s2 AS (
+  SELECT file_id, line_no, pk, wt,
+    CASE WHEN ao > ab THEN NULL ELSE ab END AS ab, CASE WHEN ao > ab THEN NULL ELSE ao END AS ao,
+    CASE WHEN po > pb THEN NULL ELSE pb END AS pb, CASE WHEN po > pb THEN NULL ELSE po END AS po,
+    CASE WHEN io > ib THEN NULL ELSE ib END AS ib, CASE WHEN io > ib THEN NULL ELSE io END AS io,
+    bc, ic
+  FROM s1),
+s3 AS (
+  SELECT file_id, line_no, pk, wt, ab, ao, pb, po, ib,
+    CASE WHEN ic > io THEN NULL ELSE io END AS io, bc, CASE WHEN ic > io THEN NULL ELSE ic END AS ic
+  FROM s2),
+clean AS (
+  SELECT file_id, pk AS hospital_id, {_week('wt')} AS collection_week,
+    ab AS adult_beds, ao AS adult_bed_occupied, pb AS pediatric_beds, po AS pediatric_bed_occupied,
+    ib AS icu_beds, io AS icu_bed_occupied, CASE WHEN bc <= ao + po THEN bc END AS beds_covid,
+    ic AS icu_covid
+  FROM s3)
+"""
+
+CLEAN_CAPACITY_ROWS_SQL = f"WITH {_CAPACITY_BATCH_SQL} SELECT * FROM clean"
+
+CLEAN_CAPACITY_FACILITIES_SQL = f"""
+WITH {_CAPACITY_BATCH_SQL},
+pts AS (
+  SELECT *, regexp_matches(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)') AS ok FROM b)
+SELECT file_id, pk AS id, name, address, zip, fips, state,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 2)
+       AS DECIMAL(8,6)) END AS latitude,
+  CASE WHEN ok THEN TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 1)
+       AS DECIMAL(9,6)) END AS longitude
+FROM pts
+"""
+
+_RATINGS_BATCH_SQL = f"""
+rn AS (
+  SELECT file_id, line_no, {_nz('facility_id', 'fid')}, {_nz('hospital_type', 'htype')},
+    {_nz('hospital_ownership', 'own')}, {_nz('emergency_services', 'em')},
+    {_nz('hospital_overall_rating', 'rt')}
+  FROM rating_feed),
+rb AS (
+  SELECT * FROM rn WHERE regexp_full_match(fid, '[0-9]{{6}}')
+  QUALIFY row_number() OVER (PARTITION BY file_id, fid ORDER BY line_no) = 1),
+rf AS (
+  SELECT file_id, snapshot_date,
+    CASE WHEN regexp_full_match(snapshot_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN try_strptime(snapshot_date, '%Y-%m-%d')::DATE END AS date
+  FROM feed_files WHERE feed_kind = 'ratings')
+"""
+
+CLEAN_RATING_ROWS_SQL = f"""
+WITH {_RATINGS_BATCH_SQL}
+SELECT rb.file_id, fid AS hospital_id, rf.date,
+  CASE WHEN regexp_full_match(rt, '[+-]?[0-9]+') THEN TRY_CAST(rt AS INTEGER) END AS quality_score
+FROM rb JOIN rf USING (file_id)
+WHERE rt IS DISTINCT FROM 'Not Available'
+"""
+
+CLEAN_RATING_PROFILES_SQL = f"""
+WITH {_RATINGS_BATCH_SQL}
+SELECT file_id, fid AS id, htype AS type_of_hospital, own AS type_of_ownership,
+  CASE WHEN lower(trim(em, ' \t\n\r')) IN ('yes', 'y', 'true', 't', 'on', '1') THEN TRUE
+       WHEN lower(trim(em, ' \t\n\r')) IN ('no', 'n', 'false', 'f', 'off', '0') THEN FALSE END
+    AS emergency_service
+FROM rb
+"""
+
+_ORDER_SQL = """
+ord AS (SELECT file_id, feed_kind, arrived_at FROM feed_files)
+"""
+
+LOAD_CAPACITY_FILES_SQL = f"""
+WITH {_CAPACITY_BATCH_SQL},
+bad AS (
+  SELECT DISTINCT file_id FROM clean
+  WHERE collection_week IS NULL
+  UNION
+  SELECT DISTINCT file_id FROM b WHERE
+       (ab_t IS NOT NULL AND NOT regexp_full_match(ab_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (ao_t IS NOT NULL AND NOT regexp_full_match(ao_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (pb_t IS NOT NULL AND NOT regexp_full_match(pb_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (po_t IS NOT NULL AND NOT regexp_full_match(po_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (ib_t IS NOT NULL AND NOT regexp_full_match(ib_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (io_t IS NOT NULL AND NOT regexp_full_match(io_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (bc_t IS NOT NULL AND NOT regexp_full_match(bc_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (ic_t IS NOT NULL AND NOT regexp_full_match(ic_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
+    OR (regexp_matches(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)') AND (
+          TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 2)
+                   AS DECIMAL(8,6)) IS NULL
+       OR TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 1)
+                   AS DECIMAL(9,6)) IS NULL))),
+ok AS (
+  SELECT c.*, f.arrived_at FROM clean c JOIN feed_files f USING (file_id)
+  WHERE f.feed_kind = 'capacity' AND c.file_id NOT IN (SELECT file_id FROM bad)),
+firsts AS (
+  SELECT * EXCLUDE (arrived_at) FROM ok
+  QUALIFY row_number() OVER (PARTITION BY hospital_id, collection_week ORDER BY arrived_at, file_id) = 1)
+SELECT hospital_id, collection_week, adult_beds, adult_bed_occupied, pediatric_beds,
+  pediatric_bed_occupied, icu_beds, icu_bed_occupied, beds_covid, icu_covid, NULL::BIGINT AS file_id
+FROM weekly_capacity
+UNION ALL
+SELECT hospital_id, collection_week, adult_beds, adult_bed_occupied, pediatric_beds,
+  pediatric_bed_occupied, icu_beds, icu_bed_occupied, beds_covid, icu_covid, file_id
+FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM weekly_capacity w
+                  WHERE w.hospital_id = f.hospital_id AND w.collection_week = f.collection_week)
+"""
