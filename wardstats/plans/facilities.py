@@ -60,3 +60,15 @@ def stored_table_audit(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "row_key", "rule", "column").distinct()
+
+
+# Reference SQL over the stored tables registered as views under their own
+# names; tests compare each job with it.
+
+EMERGENCY_COVERAGE_BY_STATE_SQL = """
+SELECT state, count(*)::BIGINT AS facilities,
+  count(*) FILTER (WHERE emergency_service)::BIGINT AS with_emergency,
+  count(*) FILTER (WHERE emergency_service IS NOT TRUE)::BIGINT AS without_emergency,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL)::BIGINT AS mapped
+FROM facilities GROUP BY 1
+"""

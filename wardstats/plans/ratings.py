@@ -101,3 +101,57 @@ def unrated_facility_weeks(spark: SparkSession, root: str, week: str = DEFAULT_W
     return joined.filter(F.coalesce(F.col("_before"), F.lit(0)) == 0).select(
         "hospital_id", (F.coalesce(F.col("_on"), F.lit(0)) > 0).alias("has_rating_on_w")
     )
+
+
+# Reference SQL over the stored tables registered as views under their own
+# names; tests compare each job with it.
+
+LATEST_RATING_AS_OF_SQL = """
+SELECT hospital_id, date, quality_score FROM quality_ratings WHERE date <= DATE '2022-08-26'
+QUALIFY row_number() OVER (PARTITION BY hospital_id ORDER BY date DESC) = 1
+"""
+
+RATING_BEFORE_DATE_SQL = """
+SELECT hospital_id, date, quality_score FROM quality_ratings WHERE date < DATE '2022-08-26'
+QUALIFY row_number() OVER (PARTITION BY hospital_id ORDER BY date DESC) = 1
+"""
+
+RATING_AS_OF_EACH_WEEK_SQL = """
+SELECT w.hospital_id, w.collection_week, q.date AS rating_date, q.quality_score
+FROM weekly_capacity w ASOF LEFT JOIN quality_ratings q
+  ON w.hospital_id = q.hospital_id AND w.collection_week >= q.date
+"""
+
+OCCUPANCY_BY_RATING_HISTORY_SQL = """
+SELECT w.collection_week, q.quality_score,
+  sum(w.adult_bed_occupied)::DOUBLE / nullif(sum(w.adult_beds)::DOUBLE, 0) AS bed_fraction
+FROM weekly_capacity w ASOF JOIN quality_ratings q
+  ON w.hospital_id = q.hospital_id AND w.collection_week > q.date
+WHERE w.adult_bed_occupied IS NOT NULL AND w.adult_beds IS NOT NULL
+GROUP BY 1, 2
+"""
+
+RATING_CHANGES_SQL = """
+WITH p AS (
+  SELECT hospital_id, date, quality_score,
+    lag(date) OVER (PARTITION BY hospital_id ORDER BY date) AS previous_date,
+    lag(quality_score) OVER (PARTITION BY hospital_id ORDER BY date) AS previous_score
+  FROM quality_ratings)
+SELECT *, quality_score - previous_score AS change FROM p
+WHERE previous_date IS NOT NULL AND quality_score <> previous_score
+"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT q.date, f.state, q.quality_score, count(*)::BIGINT AS facilities
+FROM quality_ratings q JOIN facilities f ON q.hospital_id = f.id GROUP BY 1, 2, 3
+"""
+
+UNRATED_FACILITY_WEEKS_SQL = """
+SELECT w.hospital_id,
+  EXISTS (SELECT 1 FROM quality_ratings q WHERE q.hospital_id = w.hospital_id
+          AND q.date = DATE '2022-08-26') AS has_rating_on_w
+FROM weekly_capacity w
+WHERE w.collection_week = DATE '2022-08-26' AND w.adult_bed_occupied IS NOT NULL AND w.adult_beds IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM quality_ratings q WHERE q.hospital_id = w.hospital_id
+                  AND q.date < DATE '2022-08-26')
+"""

@@ -218,7 +218,7 @@ def icu_strain_alerts(spark: SparkSession, root: str, threshold: float = 0.9, mi
     """Facility-weeks in a run of ``min_weeks`` or more consecutive strained ICU weeks.
 
     Strained: ICU occupancy at or above ``threshold`` with ICU beds known and
-    positive. Runs are found with the gaps-and-islands pattern: within a
+    positive, compared in exact decimals (8.1 of 9.0 beds is exactly 0.9). Runs are found with the gaps-and-islands pattern: within a
     facility, consecutive weeks keep ``week - 7 * row_number`` constant.
     """
     strained = _weekly(spark, root).filter(
@@ -295,3 +295,134 @@ def covid_beds_forecast(spark: SparkSession, root: str, history_weeks: int = 8,
         F.coalesce(F.col("_slope"), F.lit(0.0)).alias("weekly_trend"),
         "history_points",
     )
+
+
+# Reference SQL over the stored tables registered as views under their own
+# names; tests compare each job with it.
+
+STATE_WEEKLY_OCCUPANCY_SQL = """
+SELECT f.state, w.collection_week, count(*)::BIGINT AS facility_count,
+  sum(CASE WHEN w.adult_bed_occupied IS NOT NULL THEN w.adult_beds END)::DOUBLE AS adult_beds,
+  sum(CASE WHEN w.adult_beds IS NOT NULL THEN w.adult_bed_occupied END)::DOUBLE AS adult_bed_occupied,
+  sum(CASE WHEN w.adult_beds IS NOT NULL THEN w.adult_bed_occupied END)::DOUBLE
+    / nullif(sum(CASE WHEN w.adult_bed_occupied IS NOT NULL THEN w.adult_beds END)::DOUBLE, 0) AS occupancy,
+  sum(w.beds_covid)::DOUBLE AS beds_covid
+FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id
+GROUP BY 1, 2
+"""
+
+FACILITY_OCCUPANCY_ROLLING_SQL = """
+SELECT a.hospital_id, a.collection_week,
+  a.adult_bed_occupied::DOUBLE / nullif(a.adult_beds::DOUBLE, 0) AS occupancy,
+  (SELECT sum(b.adult_bed_occupied)::DOUBLE / nullif(sum(b.adult_beds)::DOUBLE, 0)
+   FROM weekly_capacity b
+   WHERE b.hospital_id = a.hospital_id AND b.adult_beds IS NOT NULL AND b.adult_bed_occupied IS NOT NULL
+     AND b.collection_week BETWEEN a.collection_week - INTERVAL 21 DAY AND a.collection_week) AS rolling_occupancy,
+  (SELECT count(*) FROM weekly_capacity b
+   WHERE b.hospital_id = a.hospital_id AND b.adult_beds IS NOT NULL AND b.adult_bed_occupied IS NOT NULL
+     AND b.collection_week BETWEEN a.collection_week - INTERVAL 21 DAY AND a.collection_week)::INTEGER
+    AS weeks_in_window
+FROM weekly_capacity a
+"""
+
+FACILITY_WEEK_OVER_WEEK_SQL = """
+SELECT hospital_id, collection_week, beds_covid,
+  lag(collection_week) OVER w AS previous_week,
+  lag(beds_covid) OVER w AS previous_beds_covid,
+  beds_covid - lag(beds_covid) OVER w AS change,
+  (date_diff('day', lag(collection_week) OVER w, collection_week) // 7)::INTEGER AS weeks_gap
+FROM weekly_capacity
+WINDOW w AS (PARTITION BY hospital_id ORDER BY collection_week)
+"""
+
+STATE_COVID_WEEK_OVER_WEEK_SQL = f"""
+WITH s AS (SELECT state, collection_week, beds_covid FROM ({STATE_WEEKLY_OCCUPANCY_SQL}))
+SELECT state, collection_week, beds_covid,
+  lag(collection_week) OVER w AS previous_week,
+  lag(beds_covid) OVER w AS previous_beds_covid,
+  (beds_covid - lag(beds_covid) OVER w) * 100.0 / nullif(lag(beds_covid) OVER w, 0) AS percent_change
+FROM s WINDOW w AS (PARTITION BY state ORDER BY collection_week)
+"""
+
+REPORTING_GAPS_SQL = """
+WITH span AS (
+  SELECT hospital_id, min(collection_week) AS f, max(collection_week) AS l FROM weekly_capacity GROUP BY 1),
+grid AS (
+  SELECT hospital_id, unnest(generate_series(f, l, INTERVAL 7 DAY))::DATE AS missing_week FROM span)
+SELECT g.hospital_id, g.missing_week FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM weekly_capacity w
+                  WHERE w.hospital_id = g.hospital_id AND w.collection_week = g.missing_week)
+"""
+
+REPORTING_COMPLETENESS_BY_STATE_SQL = """
+WITH j AS (SELECT f.state, w.collection_week, w.hospital_id
+           FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id),
+k AS (SELECT state, count(DISTINCT hospital_id) AS known FROM j GROUP BY 1),
+r AS (SELECT state, collection_week, count(DISTINCT hospital_id) AS reporting FROM j GROUP BY 1, 2)
+SELECT r.state, r.collection_week, r.reporting::BIGINT AS reporting, k.known::BIGINT AS known,
+  r.reporting::DOUBLE / k.known AS completeness
+FROM r JOIN k ON r.state IS NOT DISTINCT FROM k.state
+"""
+
+TOP_COVID_FACILITIES_SQL = """
+SELECT row_number() OVER (ORDER BY w.beds_covid DESC, w.hospital_id)::INTEGER AS rank,
+  w.hospital_id, f.name, f.state, w.beds_covid
+FROM weekly_capacity w LEFT JOIN facilities f ON w.hospital_id = f.id
+WHERE w.collection_week = DATE '2022-08-26' AND w.beds_covid IS NOT NULL
+ORDER BY w.beds_covid DESC, w.hospital_id LIMIT 10
+"""
+
+STATE_COVID_RANK_SQL = """
+WITH s AS (
+  SELECT w.collection_week, f.state,
+    sum(w.beds_covid)::DOUBLE
+      / nullif((sum(w.adult_bed_occupied) + sum(w.pediatric_bed_occupied))::DOUBLE, 0) AS covid_share
+  FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id
+  WHERE w.beds_covid IS NOT NULL AND w.adult_bed_occupied IS NOT NULL
+    AND w.pediatric_bed_occupied IS NOT NULL AND f.state IS NOT NULL
+  GROUP BY 1, 2)
+SELECT collection_week, state, covid_share,
+  CASE WHEN covid_share IS NOT NULL
+       THEN dense_rank() OVER (PARTITION BY collection_week ORDER BY covid_share DESC NULLS LAST) END::INTEGER
+    AS rank
+FROM s
+"""
+
+COVID_BY_PROFILE_SQL = """
+SELECT w.collection_week, f.type_of_hospital, f.type_of_ownership, count(*)::BIGINT AS facility_count,
+  sum(w.beds_covid)::DOUBLE AS beds_covid, sum(w.icu_covid)::DOUBLE AS icu_covid
+FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id
+GROUP BY 1, 2, 3
+"""
+
+STATE_WEEK_ROLLUP_SQL = """
+WITH j AS (SELECT f.state, w.collection_week, w.beds_covid
+           FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id)
+SELECT 'state_week' AS level, state, collection_week, count(*)::BIGINT AS rows, sum(beds_covid)::DOUBLE
+  AS beds_covid FROM j GROUP BY 2, 3
+UNION ALL SELECT 'state', state, NULL, count(*), sum(beds_covid)::DOUBLE FROM j GROUP BY 2
+UNION ALL SELECT 'week', NULL, collection_week, count(*), sum(beds_covid)::DOUBLE FROM j GROUP BY 3
+UNION ALL SELECT 'all', NULL, NULL, count(*), sum(beds_covid)::DOUBLE FROM j
+"""
+
+FACILITY_LATEST_WEEK_SQL = """
+SELECT w.hospital_id, f.name, f.state, w.collection_week, w.adult_beds, w.adult_bed_occupied, w.icu_beds,
+  w.icu_bed_occupied, w.beds_covid, w.icu_covid
+FROM weekly_capacity w LEFT JOIN facilities f ON w.hospital_id = f.id
+QUALIFY row_number() OVER (PARTITION BY w.hospital_id ORDER BY w.collection_week DESC) = 1
+"""
+
+ICU_STRAIN_ALERTS_SQL = """
+WITH s AS (
+  SELECT hospital_id, collection_week FROM weekly_capacity
+  WHERE icu_beds > 0 AND icu_bed_occupied IS NOT NULL AND icu_bed_occupied >= icu_beds * 0.9),
+g AS (
+  SELECT *, collection_week - INTERVAL (7 * row_number() OVER (PARTITION BY hospital_id
+           ORDER BY collection_week)) DAY AS grp FROM s),
+r AS (
+  SELECT hospital_id, collection_week,
+    row_number() OVER (PARTITION BY hospital_id, grp ORDER BY collection_week)::INTEGER AS streak,
+    min(collection_week) OVER (PARTITION BY hospital_id, grp) AS run_start
+  FROM g)
+SELECT * FROM r WHERE streak >= 3
+"""
