@@ -446,3 +446,138 @@ FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM weekly_capacity w
                   WHERE w.hospital_id = f.hospital_id AND w.collection_week = f.collection_week)
 """
+
+_POINT_RE = "'^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)'"
+_NUM_RE = "'[+-]?[0-9]+(\\.[0-9]+)?'"
+_TEXT_MEASURES = (
+    ("ab_t", "adult_beds"), ("ao_t", "adult_bed_occupied"), ("pb_t", "pediatric_beds"),
+    ("po_t", "pediatric_bed_occupied"), ("ib_t", "icu_beds"), ("io_t", "icu_bed_occupied"),
+    ("bc_t", "beds_covid"), ("ic_t", "icu_covid"),
+)
+
+CAPACITY_BATCH_VIOLATIONS_SQL = f"""
+WITH {_CAPACITY_BATCH_SQL}
+SELECT file_id, line_no, pk AS hospital_id, 'type' AS rule, 'collection_week' AS "column" FROM b
+WHERE {_week('wt')} IS NULL
+""" + "".join(
+    f"""UNION ALL SELECT file_id, line_no, pk, 'type', '{name}' FROM b
+WHERE {t} IS NOT NULL AND NOT regexp_full_match({t}, {_NUM_RE})
+"""
+    for t, name in _TEXT_MEASURES
+) + f"""UNION ALL SELECT file_id, line_no, pk, 'type', 'latitude' FROM b
+WHERE regexp_matches(pt, {_POINT_RE}) AND TRY_CAST(regexp_extract(pt, {_POINT_RE}, 2) AS DECIMAL(8,6)) IS NULL
+UNION ALL SELECT file_id, line_no, pk, 'type', 'longitude' FROM b
+WHERE regexp_matches(pt, {_POINT_RE}) AND TRY_CAST(regexp_extract(pt, {_POINT_RE}, 1) AS DECIMAL(9,6)) IS NULL
+"""
+
+RATING_BATCH_VIOLATIONS_SQL = f"""
+WITH {_RATINGS_BATCH_SQL},
+r AS (SELECT rb.*, rf.snapshot_date, rf.date FROM rb JOIN rf USING (file_id))
+SELECT file_id, line_no, fid AS hospital_id, 'not_null' AS rule, 'quality_score' AS "column" FROM r
+WHERE rt IS DISTINCT FROM 'Not Available'
+  AND (CASE WHEN regexp_full_match(rt, '[+-]?[0-9]+') THEN TRY_CAST(rt AS INTEGER) END) IS NULL
+UNION ALL SELECT file_id, line_no, fid, 'not_null', 'date' FROM r WHERE snapshot_date IS NULL
+UNION ALL SELECT file_id, line_no, fid, 'type', 'quality_score' FROM r
+WHERE rt IS NOT NULL AND rt <> 'Not Available' AND NOT regexp_full_match(rt, '[+-]?[0-9]+')
+UNION ALL SELECT file_id, line_no, fid, 'type', 'emergency_service' FROM r
+WHERE em IS NOT NULL AND lower(trim(em, ' \t\n\r')) NOT IN
+  ('yes', 'y', 'true', 't', 'on', '1', 'no', 'n', 'false', 'f', 'off', '0')
+UNION ALL SELECT file_id, line_no, fid, 'type', 'date' FROM r WHERE snapshot_date IS NOT NULL AND date IS NULL
+"""
+
+REJECTED_FEED_FILES_SQL = f"""
+WITH v AS (
+  SELECT file_id, line_no, 'capacity' AS feed_kind FROM ({CAPACITY_BATCH_VIOLATIONS_SQL})
+  UNION ALL SELECT file_id, line_no, 'ratings' FROM ({RATING_BATCH_VIOLATIONS_SQL}))
+SELECT f.file_id, f.file_name, f.feed_kind, count(*)::BIGINT AS violations, min(v.line_no) AS first_line
+FROM v JOIN feed_files f ON f.file_id = v.file_id AND f.feed_kind = v.feed_kind
+GROUP BY 1, 2, 3
+"""
+
+LOAD_RATING_FILES_SQL = f"""
+WITH c AS ({CLEAN_RATING_ROWS_SQL}),
+bad AS (SELECT DISTINCT file_id FROM ({REJECTED_FEED_FILES_SQL})),
+ok AS (
+  SELECT c.*, f.arrived_at FROM c JOIN feed_files f USING (file_id)
+  WHERE c.file_id NOT IN (SELECT file_id FROM bad)),
+firsts AS (
+  SELECT * FROM ok
+  QUALIFY row_number() OVER (PARTITION BY hospital_id, date ORDER BY arrived_at, file_id) = 1)
+SELECT hospital_id, date, quality_score, NULL::BIGINT AS file_id FROM quality_ratings
+UNION ALL
+SELECT hospital_id, date, quality_score, file_id FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM quality_ratings q WHERE q.hospital_id = f.hospital_id AND q.date = f.date)
+"""
+
+MERGE_FACILITY_DIMENSION_SQL = f"""
+WITH bad AS (SELECT DISTINCT file_id FROM ({REJECTED_FEED_FILES_SQL})),
+loc AS (
+  SELECT l.* FROM ({CLEAN_CAPACITY_FACILITIES_SQL}) l JOIN feed_files f USING (file_id)
+  WHERE f.feed_kind = 'capacity' AND l.file_id NOT IN (SELECT file_id FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY f.arrived_at DESC, f.file_id DESC) = 1),
+prof AS (
+  SELECT p.* FROM ({CLEAN_RATING_PROFILES_SQL}) p JOIN feed_files f USING (file_id)
+  WHERE f.feed_kind = 'ratings' AND p.file_id NOT IN (SELECT file_id FROM bad)
+  QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY f.arrived_at DESC, f.file_id DESC) = 1),
+ids AS (SELECT id FROM facilities UNION SELECT id FROM loc UNION SELECT id FROM prof)
+SELECT ids.id,
+  CASE WHEN loc.id IS NOT NULL THEN loc.name ELSE d.name END AS name,
+  CASE WHEN loc.id IS NOT NULL THEN loc.state ELSE d.state END AS state,
+  CASE WHEN loc.id IS NOT NULL THEN loc.address ELSE d.address END AS address,
+  CASE WHEN loc.id IS NOT NULL THEN loc.zip ELSE d.zip END AS zip,
+  CASE WHEN loc.id IS NOT NULL THEN loc.fips ELSE d.fips END AS fips,
+  CASE WHEN loc.id IS NOT NULL THEN loc.latitude ELSE d.latitude END AS latitude,
+  CASE WHEN loc.id IS NOT NULL THEN loc.longitude ELSE d.longitude END AS longitude,
+  CASE WHEN prof.id IS NOT NULL THEN prof.type_of_hospital ELSE d.type_of_hospital END AS type_of_hospital,
+  CASE WHEN prof.id IS NOT NULL THEN prof.type_of_ownership ELSE d.type_of_ownership END AS type_of_ownership,
+  CASE WHEN prof.id IS NOT NULL THEN prof.emergency_service ELSE d.emergency_service END AS emergency_service
+FROM ids LEFT JOIN facilities d ON d.id = ids.id LEFT JOIN loc ON loc.id = ids.id
+LEFT JOIN prof ON prof.id = ids.id
+"""
+
+CAPACITY_QUARANTINE_ROWS_SQL = f"""
+WITH n AS (SELECT DISTINCT file_id, line_no, {_nz('hospital_pk', 'pk')}, {_nz('collection_week', 'wt')}
+           FROM capacity_feed),
+firsts AS (SELECT file_id, pk, min(line_no) AS first_line FROM n
+           WHERE regexp_full_match(pk, '[0-9]{{6}}') AND wt IS NOT NULL GROUP BY 1, 2)
+SELECT n.file_id, n.line_no, n.pk AS hospital_pk,
+  CASE WHEN pk IS NULL OR NOT regexp_full_match(pk, '[0-9]{{6}}') THEN 'bad_id'
+       WHEN wt IS NULL THEN 'missing_week' ELSE 'duplicate' END AS reason
+FROM n LEFT JOIN firsts f USING (file_id, pk)
+WHERE pk IS NULL OR NOT regexp_full_match(pk, '[0-9]{{6}}') OR wt IS NULL OR n.line_no > f.first_line
+"""
+
+RATING_QUARANTINE_ROWS_SQL = f"""
+WITH n AS (SELECT DISTINCT file_id, line_no, {_nz('facility_id', 'fid')}, {_nz('hospital_overall_rating', 'rt')}
+           FROM rating_feed),
+firsts AS (SELECT file_id, fid, min(line_no) AS first_line FROM n
+           WHERE regexp_full_match(fid, '[0-9]{{6}}') GROUP BY 1, 2)
+SELECT n.file_id, n.line_no, n.fid AS facility_id,
+  CASE WHEN fid IS NULL OR NOT regexp_full_match(fid, '[0-9]{{6}}') THEN 'bad_id'
+       WHEN n.line_no > f.first_line THEN 'duplicate' ELSE 'not_available' END AS reason
+FROM n LEFT JOIN firsts f USING (file_id, fid)
+WHERE fid IS NULL OR NOT regexp_full_match(fid, '[0-9]{{6}}') OR n.line_no > f.first_line
+   OR rt = 'Not Available'
+"""
+
+CAPACITY_REPAIR_COUNTS_SQL = f"""
+WITH {_CAPACITY_BATCH_SQL},
+neg AS (
+  SELECT file_id, line_no, (
+    coalesce({_num('ab_t')} < 0, FALSE)::INT + coalesce({_num('ao_t')} < 0, FALSE)::INT
+    + coalesce({_num('pb_t')} < 0, FALSE)::INT + coalesce({_num('po_t')} < 0, FALSE)::INT
+    + coalesce({_num('ib_t')} < 0, FALSE)::INT + coalesce({_num('io_t')} < 0, FALSE)::INT
+    + coalesce({_num('bc_t')} < 0, FALSE)::INT + coalesce({_num('ic_t')} < 0, FALSE)::INT) AS k
+  FROM b),
+flags AS (
+  SELECT s1.file_id, s1.line_no,
+    coalesce(s1.ao > s1.ab, FALSE) AS ap, coalesce(s1.po > s1.pb, FALSE) AS pp,
+    coalesce(s1.io > s1.ib, FALSE) AS ip, coalesce(s2.ic > s2.io, FALSE) AS ie,
+    (s3.bc IS NOT NULL AND (s3.ao + s3.po) IS NULL) AS cu, coalesce(s3.bc > s3.ao + s3.po, FALSE) AS co
+  FROM s1 JOIN s2 USING (file_id, line_no) JOIN s3 USING (file_id, line_no))
+SELECT file_id, sum(coalesce(neg.k, 0))::BIGINT AS negatives,
+  count(*) FILTER (WHERE ap)::BIGINT AS adult_pairs, count(*) FILTER (WHERE pp)::BIGINT AS pediatric_pairs,
+  count(*) FILTER (WHERE ip)::BIGINT AS icu_pairs, count(*) FILTER (WHERE ie)::BIGINT AS icu_covid_excess,
+  count(*) FILTER (WHERE cu)::BIGINT AS covid_unbounded, count(*) FILTER (WHERE co)::BIGINT AS covid_over_bound
+FROM flags JOIN neg USING (file_id, line_no) GROUP BY 1
+"""
