@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import duck_for, rows_of_spark, rows_of_sql, same_rows, table_root
 from wardstats.plans import facilities as fa
+from wardstats.plans import feeds as fe
 from wardstats.plans import ratings as ra
 from wardstats.plans import trends as tr
 
@@ -30,6 +31,10 @@ CASES = [
     (ra.rating_distribution, ra.RATING_DISTRIBUTION_SQL),
     (ra.unrated_facility_weeks, ra.UNRATED_FACILITY_WEEKS_SQL),
     (fa.emergency_coverage_by_state, fa.EMERGENCY_COVERAGE_BY_STATE_SQL),
+    (fe.late_feed_rows, fe.LATE_FEED_ROWS_SQL),
+    (fe.feed_duplicate_rows, fe.FEED_DUPLICATE_ROWS_SQL),
+    (fe.capacity_column_profile, fe.CAPACITY_COLUMN_PROFILE_SQL),
+    (fe.feed_file_inventory, fe.FEED_FILE_INVENTORY_SQL),
 ]
 
 
