@@ -581,3 +581,52 @@ SELECT file_id, sum(coalesce(neg.k, 0))::BIGINT AS negatives,
   count(*) FILTER (WHERE cu)::BIGINT AS covid_unbounded, count(*) FILTER (WHERE co)::BIGINT AS covid_over_bound
 FROM flags JOIN neg USING (file_id, line_no) GROUP BY 1
 """
+
+_ACCEPTED_SQL = f"""
+bad AS (SELECT DISTINCT file_id FROM ({REJECTED_FEED_FILES_SQL})),
+rank AS (SELECT file_id, row_number() OVER (ORDER BY arrived_at, file_id) AS load_rank FROM feed_files),
+kept_ids AS (
+  SELECT l.file_id, l.id FROM ({CLEAN_CAPACITY_FACILITIES_SQL}) l JOIN feed_files f USING (file_id)
+  WHERE f.feed_kind = 'capacity'
+  UNION ALL
+  SELECT p.file_id, p.id FROM ({CLEAN_RATING_PROFILES_SQL}) p JOIN feed_files f USING (file_id)
+  WHERE f.feed_kind = 'ratings'),
+acc AS (SELECT k.*, r.load_rank FROM kept_ids k JOIN rank r USING (file_id)
+        WHERE k.file_id NOT IN (SELECT file_id FROM bad)),
+first_seen AS (SELECT id, min(load_rank) AS first_rank FROM acc GROUP BY 1),
+fac_counts AS (
+  SELECT a.file_id,
+    count(*) FILTER (WHERE a.load_rank = s.first_rank AND a.id NOT IN (SELECT id FROM facilities)) AS ins,
+    count(*) FILTER (WHERE NOT (a.load_rank = s.first_rank AND a.id NOT IN (SELECT id FROM facilities))) AS upd
+  FROM acc a JOIN first_seen s USING (id) GROUP BY 1)
+"""
+
+CAPACITY_LOAD_COUNTS_SQL = f"""
+WITH {_ACCEPTED_SQL},
+written AS (SELECT file_id, count(*) AS n FROM ({LOAD_CAPACITY_FILES_SQL}) WHERE file_id IS NOT NULL GROUP BY 1),
+kept AS (SELECT file_id, count(*) AS n FROM ({CLEAN_CAPACITY_ROWS_SQL}) GROUP BY 1),
+rd AS (SELECT file_id, count(*) AS n FROM capacity_feed GROUP BY 1)
+SELECT f.file_id, r.load_rank::BIGINT AS load_rank, coalesce(rd.n, 0)::BIGINT AS rows_read,
+  coalesce(kept.n, 0)::BIGINT AS rows_kept, f.file_id IN (SELECT file_id FROM bad) AS rejected,
+  coalesce(fc.ins, 0)::BIGINT AS facilities_inserted, coalesce(fc.upd, 0)::BIGINT AS facilities_updated,
+  coalesce(written.n, 0)::BIGINT AS weekly_inserted
+FROM feed_files f JOIN rank r USING (file_id) LEFT JOIN rd USING (file_id) LEFT JOIN kept USING (file_id)
+LEFT JOIN fac_counts fc USING (file_id) LEFT JOIN written USING (file_id)
+WHERE f.feed_kind = 'capacity'
+"""
+
+RATING_LOAD_COUNTS_SQL = f"""
+WITH {_ACCEPTED_SQL},
+written AS (SELECT file_id, count(*) AS n FROM ({LOAD_RATING_FILES_SQL}) WHERE file_id IS NOT NULL GROUP BY 1),
+kept AS (SELECT file_id, count(*) AS n FROM ({CLEAN_RATING_PROFILES_SQL}) GROUP BY 1),
+rated AS (SELECT file_id, count(*) AS n FROM ({CLEAN_RATING_ROWS_SQL}) GROUP BY 1),
+rd AS (SELECT file_id, count(*) AS n FROM rating_feed GROUP BY 1)
+SELECT f.file_id, r.load_rank::BIGINT AS load_rank, coalesce(rd.n, 0)::BIGINT AS rows_read,
+  coalesce(kept.n, 0)::BIGINT AS rows_kept, coalesce(rated.n, 0)::BIGINT AS rated_rows,
+  f.file_id IN (SELECT file_id FROM bad) AS rejected,
+  coalesce(fc.ins, 0)::BIGINT AS facilities_inserted, coalesce(fc.upd, 0)::BIGINT AS facilities_updated,
+  coalesce(written.n, 0)::BIGINT AS ratings_inserted
+FROM feed_files f JOIN rank r USING (file_id) LEFT JOIN rd USING (file_id) LEFT JOIN kept USING (file_id)
+LEFT JOIN rated USING (file_id) LEFT JOIN fac_counts fc USING (file_id) LEFT JOIN written USING (file_id)
+WHERE f.feed_kind = 'ratings'
+"""
