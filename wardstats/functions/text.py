@@ -28,9 +28,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+
+
 def normalize_missing(c: Column | str) -> Column:
-    """Missing-value tokens become NULL; every other text is kept as is."""
-    c = _col(c)
+    """Missing-value tokens become NULL; every other text is kept as is.
+
+    For a column name the expression is built as one SQL expression, which
+    keeps plan construction cheap for the many text columns of a feed.
+    """
+    if isinstance(c, str):
+        quoted = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {quoted} IN ({_TOKEN_LIST}) THEN NULL ELSE {quoted} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
