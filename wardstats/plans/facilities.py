@@ -72,3 +72,47 @@ SELECT state, count(*)::BIGINT AS facilities,
   count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL)::BIGINT AS mapped
 FROM facilities GROUP BY 1
 """
+
+STORED_TABLE_AUDIT_SQL = """
+WITH w AS (SELECT *, id::VARCHAR AS k FROM weekly_capacity),
+r AS (SELECT *, id::VARCHAR AS k FROM quality_ratings),
+v AS (
+  SELECT 'facilities' AS table_name, id AS row_key, 'not_null' AS rule, 'id' AS "column" FROM facilities
+  WHERE id IS NULL
+  UNION ALL SELECT 'weekly_capacity', k, 'not_null', 'hospital_id' FROM w WHERE hospital_id IS NULL
+  UNION ALL SELECT 'weekly_capacity', k, 'not_null', 'collection_week' FROM w WHERE collection_week IS NULL
+  UNION ALL SELECT 'quality_ratings', k, 'not_null', 'hospital_id' FROM r WHERE hospital_id IS NULL
+  UNION ALL SELECT 'quality_ratings', k, 'not_null', 'date' FROM r WHERE date IS NULL
+  UNION ALL SELECT 'quality_ratings', k, 'not_null', 'quality_score' FROM r WHERE quality_score IS NULL
+  UNION ALL SELECT 'facilities', id, 'unique', 'id' FROM facilities
+    WHERE id IN (SELECT id FROM facilities WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'weekly_capacity', k, 'unique', 'id' FROM w
+    WHERE id IN (SELECT id FROM w WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'weekly_capacity', k, 'unique', 'hospital_id' FROM w
+    WHERE (hospital_id, collection_week) IN (SELECT (hospital_id, collection_week) FROM w
+      WHERE hospital_id IS NOT NULL AND collection_week IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'quality_ratings', k, 'unique', 'id' FROM r
+    WHERE id IN (SELECT id FROM r WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'quality_ratings', k, 'unique', 'hospital_id' FROM r
+    WHERE (hospital_id, date) IN (SELECT (hospital_id, date) FROM r
+      WHERE hospital_id IS NOT NULL AND date IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'weekly_capacity', k, 'references', 'hospital_id' FROM w
+    WHERE hospital_id IS NOT NULL AND hospital_id NOT IN (SELECT id FROM facilities WHERE id IS NOT NULL)
+  UNION ALL SELECT 'quality_ratings', k, 'references', 'hospital_id' FROM r
+    WHERE hospital_id IS NOT NULL AND hospital_id NOT IN (SELECT id FROM facilities WHERE id IS NOT NULL)
+  UNION ALL SELECT 'weekly_capacity', k, 'non_negative', m.name FROM w,
+    (VALUES ('adult_beds'), ('adult_bed_occupied'), ('pediatric_beds'), ('pediatric_bed_occupied'),
+            ('icu_beds'), ('icu_bed_occupied'), ('beds_covid'), ('icu_covid')) m(name)
+    WHERE CASE m.name WHEN 'adult_beds' THEN adult_beds WHEN 'adult_bed_occupied' THEN adult_bed_occupied
+      WHEN 'pediatric_beds' THEN pediatric_beds WHEN 'pediatric_bed_occupied' THEN pediatric_bed_occupied
+      WHEN 'icu_beds' THEN icu_beds WHEN 'icu_bed_occupied' THEN icu_bed_occupied
+      WHEN 'beds_covid' THEN beds_covid ELSE icu_covid END < 0
+  UNION ALL SELECT 'weekly_capacity', k, 'bound', 'adult_bed_occupied' FROM w WHERE adult_bed_occupied > adult_beds
+  UNION ALL SELECT 'weekly_capacity', k, 'bound', 'pediatric_bed_occupied' FROM w
+    WHERE pediatric_bed_occupied > pediatric_beds
+  UNION ALL SELECT 'weekly_capacity', k, 'bound', 'icu_bed_occupied' FROM w WHERE icu_bed_occupied > icu_beds
+  UNION ALL SELECT 'weekly_capacity', k, 'bound', 'icu_covid' FROM w WHERE icu_covid > icu_bed_occupied
+  UNION ALL SELECT 'weekly_capacity', k, 'bound', 'beds_covid' FROM w
+    WHERE beds_covid > adult_bed_occupied + pediatric_bed_occupied)
+SELECT DISTINCT * FROM v
+"""

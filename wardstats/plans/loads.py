@@ -630,3 +630,11 @@ FROM feed_files f JOIN rank r USING (file_id) LEFT JOIN rd USING (file_id) LEFT
 LEFT JOIN rated USING (file_id) LEFT JOIN fac_counts fc USING (file_id) LEFT JOIN written USING (file_id)
 WHERE f.feed_kind = 'ratings'
 """
+
+BACKFILL_CAPACITY_FILES_SQL = (
+    LOAD_CAPACITY_FILES_SQL.replace(
+        "QUALIFY row_number() OVER (PARTITION BY file_id, pk ORDER BY line_no) = 1",
+        "QUALIFY row_number() OVER (PARTITION BY file_id, pk, coalesce(" + _week("wt") + "::VARCHAR, '?' || wt) "
+        "ORDER BY line_no) = 1",
+    )
+)
