@@ -28,44 +28,76 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_TOKEN_LIST = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS)
+def sql_ref(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def normalize_missing(c: Column | str) -> Column:
-    """Missing-value tokens become NULL; every other text is kept as is.
+def sql_literal(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    For a column name the expression is built as one SQL expression, which
-    keeps plan construction cheap for the many text columns of a feed.
-    """
+
+# Given a column name, the functions below build one SQL expression: a
+# single call into the JVM instead of one per operator, which keeps plan
+# construction cheap for the dozens of text columns a feed has. Given a
+# Column, they build the same expression with the Column API.
+
+_TOKEN_LIST = ", ".join(sql_literal(t) for t in MISSING_TOKENS)
+
+
+def normalize_missing(c: Column | str) -> Column:
+    """Missing-value tokens become NULL; every other text is kept as is."""
     if isinstance(c, str):
-        quoted = "`" + c.replace("`", "``") + "`"
-        return F.expr(f"CASE WHEN {quoted} IN ({_TOKEN_LIST}) THEN NULL ELSE {quoted} END")
+        r = sql_ref(c)
+        return F.expr(f"CASE WHEN {r} IN ({_TOKEN_LIST}) THEN NULL ELSE {r} END")
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
 def is_facility_id(c: Column | str) -> Column:
     """True for exactly six ASCII digits, with no trimming; NULL gives false."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"coalesce({sql_ref(c)} RLIKE {sql_literal(FACILITY_ID_PATTERN)}, false)")
     return F.coalesce(c.rlike(FACILITY_ID_PATTERN), F.lit(False))
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """Optional sign, digits, optional fraction. NULL for NULL input."""
-    return _col(c).rlike(DECIMAL_PATTERN)
+    if isinstance(c, str):
+        return F.expr(f"{sql_ref(c)} RLIKE {sql_literal(DECIMAL_PATTERN)}")
+    return c.rlike(DECIMAL_PATTERN)
 
 
 def is_integer_text(c: Column | str) -> Column:
     """Optional sign and digits only. NULL for NULL input."""
-    return _col(c).rlike(INTEGER_PATTERN)
+    if isinstance(c, str):
+        return F.expr(f"{sql_ref(c)} RLIKE {sql_literal(INTEGER_PATTERN)}")
+    return c.rlike(INTEGER_PATTERN)
+
+
+def decimal_sql(ref: str, dtype: str = "decimal(18,4)") -> str:
+    """SQL for :func:`decimal_text` over a quoted column reference."""
+    return f"CASE WHEN {ref} RLIKE {sql_literal(DECIMAL_PATTERN)} THEN try_cast({ref} AS {dtype}) END"
 
 
-def decimal_text(c: Column | str, dtype: DataType = MEASURE) -> Column:
+def decimal_text(c: Column | str, dtype: DataType | str = MEASURE) -> Column:
     """Decimal text to an exact decimal, rounded half away from zero.
 
     Anything that is not plain decimal text, or does not fit, gives NULL.
     """
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast(dtype))
+    type_name = dtype if isinstance(dtype, str) else dtype.simpleString()
+    if isinstance(c, str):
+        return F.expr(decimal_sql(sql_ref(c), type_name))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(type_name))
+
+
+def week_sql(ref: str) -> str:
+    """SQL for :func:`parse_week` over a quoted column reference."""
+    return (
+        f"CASE WHEN {ref} RLIKE {sql_literal(ISO_DATE_PATTERN)} THEN try_to_date({ref}, 'yyyy-MM-dd') "
+        f"WHEN {ref} RLIKE {sql_literal(SLASH_YMD_PATTERN)} THEN try_to_date({ref}, 'yyyy/MM/dd') "
+        f"WHEN {ref} RLIKE {sql_literal(SLASH_MDY_PATTERN)} THEN try_to_date({ref}, 'M/d/yyyy') END"
+    )
 
 
 def parse_week(c: Column | str) -> Column:
@@ -73,7 +105,8 @@ def parse_week(c: Column | str) -> Column:
 
     Impossible calendar dates (2022-02-30) are NULL as well.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(week_sql(sql_ref(c)))
     return (
         F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
         .when(c.rlike(SLASH_YMD_PATTERN), F.try_to_date(c, "yyyy/MM/dd"))
@@ -89,7 +122,15 @@ def parse_iso_date(c: Column | str) -> Column:
 
 def point_matches(c: Column | str) -> Column:
     """True when the text starts with a well-formed ``POINT (lon lat)``."""
-    return F.coalesce(_col(c).rlike(POINT_PATTERN), F.lit(False))
+    if isinstance(c, str):
+        return F.expr(f"coalesce({sql_ref(c)} RLIKE {sql_literal(POINT_PATTERN)}, false)")
+    return F.coalesce(c.rlike(POINT_PATTERN), F.lit(False))
+
+
+def point_sql(ref: str, group: int) -> str:
+    """SQL for the raw text of one point coordinate (1 = longitude, 2 = latitude), or NULL."""
+    pattern = sql_literal(POINT_PATTERN)
+    return f"CASE WHEN {ref} RLIKE {pattern} THEN regexp_extract({ref}, {pattern}, {group}) END"
 
 
 def extract_point(c: Column | str) -> tuple[Column, Column]:
@@ -98,7 +139,12 @@ def extract_point(c: Column | str) -> tuple[Column, Column]:
     Text that does not start with the point gives NULL for both. A value
     that does not fit decimal(8,6) or decimal(9,6) is NULL on its own.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        r = sql_ref(c)
+        return (
+            F.expr(f"try_cast({point_sql(r, 2)} AS {LATITUDE.simpleString()})"),
+            F.expr(f"try_cast({point_sql(r, 1)} AS {LONGITUDE.simpleString()})"),
+        )
     ok = point_matches(c)
     lon = F.regexp_extract(c, POINT_PATTERN, 1)
     lat = F.regexp_extract(c, POINT_PATTERN, 2)
@@ -107,30 +153,44 @@ def extract_point(c: Column | str) -> tuple[Column, Column]:
 
 def point_text(c: Column | str, group: int) -> Column:
     """The raw text of one point coordinate (1 = longitude, 2 = latitude), or NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(point_sql(sql_ref(c), group))
     return F.when(point_matches(c), F.regexp_extract(c, POINT_PATTERN, group))
 
 
 def to_score(c: Column | str) -> Column:
     """Rating text of an optional sign and digits to an integer, else NULL."""
-    c = _col(c)
-    return F.when(is_integer_text(c), c.try_cast(IntegerType()))
+    if isinstance(c, str):
+        r = sql_ref(c)
+        return F.expr(f"CASE WHEN {r} RLIKE {sql_literal(INTEGER_PATTERN)} THEN try_cast({r} AS int) END")
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(IntegerType()))
 
 
-def _flag_word(c: Column | str) -> Column:
-    return F.lower(F.regexp_replace(_col(c), r"\A\s+|\s+\z", ""))
+def _flag_word_sql(ref: str) -> str:
+    return f"lower(regexp_replace({ref}, {sql_literal(r'\A\s+|\s+\z')}, ''))"
+
+
+_TRUE_LIST = ", ".join(sql_literal(w) for w in TRUE_WORDS)
+_FALSE_LIST = ", ".join(sql_literal(w) for w in FALSE_WORDS)
 
 
 def to_flag(c: Column | str) -> Column:
-    """Yes/no style text to a boolean; unrecognised text and NULL give NULL."""
-    w = _flag_word(c)
-    return F.when(w.isin(*TRUE_WORDS), F.lit(True)).when(w.isin(*FALSE_WORDS), F.lit(False))
+    """Yes/no style text to a boolean; unrecognised text and NULL give NULL.
+
+    The text is compared after trimming white space and ignoring case.
+    """
+    if not isinstance(c, str):
+        w = F.lower(F.regexp_replace(c, r"\A\s+|\s+\z", ""))
+        return F.when(w.isin(*TRUE_WORDS), F.lit(True)).when(w.isin(*FALSE_WORDS), F.lit(False))
+    w = _flag_word_sql(sql_ref(c))
+    return F.expr(f"CASE WHEN {w} IN ({_TRUE_LIST}) THEN true WHEN {w} IN ({_FALSE_LIST}) THEN false END")
 
 
 def is_flag_text(c: Column | str) -> Column:
     """True when the text is a recognised boolean word (NULL for NULL)."""
-    w = _flag_word(c)
-    return w.isin(*TRUE_WORDS, *FALSE_WORDS)
+    if not isinstance(c, str):
+        return F.lower(F.regexp_replace(c, r"\A\s+|\s+\z", "")).isin(*TRUE_WORDS, *FALSE_WORDS)
+    return F.expr(f"{_flag_word_sql(sql_ref(c))} IN ({_TRUE_LIST}, {_FALSE_LIST})")
 
 
 def flag_label(c: Column | str) -> Column:

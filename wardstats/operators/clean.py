@@ -105,42 +105,43 @@ def repair_measures(df: DataFrame, flags: bool = False) -> DataFrame:
     4. COVID beds stay only when known to be within adult + pediatric occupied.
 
     A comparison with NULL changes nothing in steps 2 and 3; step 4 needs
-    both bounds known. With ``flags`` the result also carries one boolean per
-    repair (``neg_<measure>``, ``pair_<occupied>``, ``icu_covid_excess``,
+    both bounds known. Each step is one projection, so a step sees the
+    previous step's NULLs, and both columns of a pair are nulled together.
+    With ``flags`` the result also carries one boolean per repair
+    (``neg_<measure>``, ``pair_<occupied>``, ``icu_covid_excess``,
     ``covid_unbounded``, ``covid_over_bound``) for monitoring.
     """
     out = df
     if flags:
-        out = out.withColumns({f"neg_{m}": F.coalesce(F.col(m) < 0, F.lit(False)) for m in MEASURES})
-    out = out.withColumns({m: F.when(F.col(m) >= 0, F.col(m)) for m in MEASURES})
+        out = out.withColumns({f"neg_{m}": F.expr(f"coalesce({m} < 0, false)") for m in MEASURES})
+    out = out.withColumns({m: F.expr(f"CASE WHEN {m} >= 0 THEN {m} END") for m in MEASURES})
 
-    pair_flags = {occ: F.coalesce(F.col(occ) > F.col(cap), F.lit(False)) for occ, cap in CAPACITY_PAIRS}
+    pair = {occ: f"coalesce({occ} > {cap}, false)" for occ, cap in CAPACITY_PAIRS}
     if flags:
-        out = out.withColumns({f"pair_{occ}": pair_flags[occ] for occ, _ in CAPACITY_PAIRS})
-        pair_flags = {occ: F.col(f"pair_{occ}") for occ, _ in CAPACITY_PAIRS}
+        out = out.withColumns({f"pair_{occ}": F.expr(pair[occ]) for occ, _ in CAPACITY_PAIRS})
+        pair = {occ: f"pair_{occ}" for occ, _ in CAPACITY_PAIRS}
     repaired = {}
     for occ, cap in CAPACITY_PAIRS:
-        repaired[occ] = F.when(~pair_flags[occ], F.col(occ))
-        repaired[cap] = F.when(~pair_flags[occ], F.col(cap))
+        repaired[occ] = F.expr(f"CASE WHEN NOT {pair[occ]} THEN {occ} END")
+        repaired[cap] = F.expr(f"CASE WHEN NOT {pair[occ]} THEN {cap} END")
     out = out.withColumns(repaired)
 
-    excess = F.coalesce(F.col("icu_covid") > F.col("icu_bed_occupied"), F.lit(False))
+    excess = "coalesce(icu_covid > icu_bed_occupied, false)"
     if flags:
-        out = out.withColumn("icu_covid_excess", excess)
-        excess = F.col("icu_covid_excess")
+        out = out.withColumn("icu_covid_excess", F.expr(excess))
+        excess = "icu_covid_excess"
     out = out.withColumns({
-        "icu_covid": F.when(~excess, F.col("icu_covid")),
-        "icu_bed_occupied": F.when(~excess, F.col("icu_bed_occupied")),
+        "icu_covid": F.expr(f"CASE WHEN NOT {excess} THEN icu_covid END"),
+        "icu_bed_occupied": F.expr(f"CASE WHEN NOT {excess} THEN icu_bed_occupied END"),
     })
 
-    bound = F.col("adult_bed_occupied") + F.col("pediatric_bed_occupied")
+    bound = "(adult_bed_occupied + pediatric_bed_occupied)"
     if flags:
-        known = F.col("beds_covid").isNotNull()
         out = out.withColumns({
-            "covid_unbounded": known & bound.isNull(),
-            "covid_over_bound": F.coalesce(F.col("beds_covid") > bound, F.lit(False)),
+            "covid_unbounded": F.expr(f"beds_covid IS NOT NULL AND {bound} IS NULL"),
+            "covid_over_bound": F.expr(f"coalesce(beds_covid > {bound}, false)"),
         })
-    return out.withColumn("beds_covid", F.when(F.col("beds_covid") <= bound, F.col("beds_covid")))
+    return out.withColumn("beds_covid", F.expr(f"CASE WHEN beds_covid <= {bound} THEN beds_covid END"))
 
 
 def clean_capacity_rows(feed: DataFrame, per_week: bool = False) -> DataFrame:

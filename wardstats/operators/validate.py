@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.functions import (
-    is_decimal_text,
     is_flag_text,
     is_integer_text,
     parse_iso_date,
@@ -23,23 +22,36 @@ from wardstats.functions import (
     point_text,
     to_score,
 )
+from wardstats.functions.text import DECIMAL_PATTERN, sql_literal
 from wardstats.operators.clean import capacity_batch, parse_measures, ratings_batch, repair_measures
 from wardstats.schemas import CAPACITY_PAIRS, LATITUDE, LONGITUDE, MEASURES, NOT_AVAILABLE
 
-Check = tuple[str, str, Column]
+Check = tuple[str, str, Column | str]
 
 
 def row_violations(df: DataFrame, keep: Sequence[str], checks: Sequence[Check]) -> DataFrame:
     """One row per (input row, failing check): ``keep`` columns plus ``rule`` and ``column``.
 
-    Each check is (rule, column, condition); the row fails it when the
-    condition is true. An unknown (NULL) condition passes.
+    Each check is (rule, column, condition), the condition a Column or a SQL
+    expression; the row fails it when the condition is true. An unknown
+    (NULL) condition passes. All checks are one array expression, built as
+    a single SQL expression when every condition is SQL text.
     """
-    failures = F.array(*[
-        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column")))
-        for rule, col, cond in checks
-    ])
-    failed = F.filter(failures, lambda x: x.isNotNull())
+    if all(isinstance(cond, str) for _, _, cond in checks):
+        items = ", ".join(
+            f"CASE WHEN coalesce({cond}, false) THEN named_struct('rule', '{rule}', 'column', '{col}') END"
+            for rule, col, cond in checks
+        )
+        failed = F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
+    else:
+        failures = F.array(*[
+            F.when(
+                F.coalesce(F.expr(cond) if isinstance(cond, str) else cond, F.lit(False)),
+                F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column")),
+            )
+            for rule, col, cond in checks
+        ])
+        failed = F.filter(failures, lambda x: x.isNotNull())
     return (
         df.select(*keep, F.explode(failed).alias("_v"))
         .select(*keep, F.col("_v.rule").alias("rule"), F.col("_v.column").alias("column"))
@@ -82,12 +94,10 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: str, parent_key: str, k
 
 def measure_rule_checks() -> list[Check]:
     """Non-negative and cross-column bound checks on the eight weekly measures."""
-    checks: list[Check] = [("non_negative", m, F.col(m) < 0) for m in MEASURES]
-    checks += [("bound", occ, F.col(occ) > F.col(cap)) for occ, cap in CAPACITY_PAIRS]
-    checks.append(("bound", "icu_covid", F.col("icu_covid") > F.col("icu_bed_occupied")))
-    checks.append(
-        ("bound", "beds_covid", F.col("beds_covid") > F.col("adult_bed_occupied") + F.col("pediatric_bed_occupied"))
-    )
+    checks: list[Check] = [("non_negative", m, f"{m} < 0") for m in MEASURES]
+    checks += [("bound", occ, f"{occ} > {cap}") for occ, cap in CAPACITY_PAIRS]
+    checks.append(("bound", "icu_covid", "icu_covid > icu_bed_occupied"))
+    checks.append(("bound", "beds_covid", "beds_covid > adult_bed_occupied + pediatric_bed_occupied"))
     return checks
 
 
@@ -105,15 +115,15 @@ def capacity_violations_of(batch: DataFrame) -> DataFrame:
         "_lon": point_text("point_text", 1),
     })
     keep = ["file_id", "line_no", "hospital_id"]
-    checks: list[Check] = [
-        ("type", "collection_week", F.col("week_text").isNotNull() & F.col("collection_week").isNull()),
+    checks: list[Check] = [("type", "collection_week", "week_text IS NOT NULL AND collection_week IS NULL")]
+    checks += [
+        ("type", m, f"{m}_text IS NOT NULL AND NOT ({m}_text RLIKE {sql_literal(DECIMAL_PATTERN)})") for m in MEASURES
     ]
-    checks += [("type", m, F.col(f"{m}_text").isNotNull() & ~is_decimal_text(f"{m}_text")) for m in MEASURES]
     checks += [
-        ("type", "latitude", F.col("_lat").isNotNull() & F.col("_lat").try_cast(LATITUDE).isNull()),
-        ("type", "longitude", F.col("_lon").isNotNull() & F.col("_lon").try_cast(LONGITUDE).isNull()),
-        ("not_null", "hospital_id", F.col("hospital_id").isNull()),
-        ("not_null", "collection_week", F.col("week_text").isNull()),
+        ("type", "latitude", f"_lat IS NOT NULL AND try_cast(_lat AS {LATITUDE.simpleString()}) IS NULL"),
+        ("type", "longitude", f"_lon IS NOT NULL AND try_cast(_lon AS {LONGITUDE.simpleString()}) IS NULL"),
+        ("not_null", "hospital_id", "hospital_id IS NULL"),
+        ("not_null", "collection_week", "week_text IS NULL"),
     ]
     checks += measure_rule_checks()
     per_row = row_violations(rows, keep, checks)
