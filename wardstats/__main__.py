@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             kwargs["week"] = args.week
         df = fn(spark, args.tables, **kwargs)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(50, truncate=False)
 
