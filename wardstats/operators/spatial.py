@@ -94,6 +94,9 @@ def nearest_neighbour(
     remaining queries are checkpointed, which cuts the plan's lineage.
     """
     sites = candidate_sites(candidates, id_col, lat, lon)
+    if checkpoint:
+        # Every level probes the same sites: compute them once.
+        sites = sites.checkpoint()
     pending = queries.select(F.col(id_col).alias("qid"), F.col(lat).alias("qlat"), F.col(lon).alias("qlon"))
     settled: list[DataFrame] = []
     for i, size in enumerate(levels):
@@ -127,6 +130,8 @@ def nearest_neighbour(
         if last:
             break
         pending = scored.filter(~done).select("qid", "qlat", "qlon")
+        if checkpoint and pending.isEmpty():
+            break
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
