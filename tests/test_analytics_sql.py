@@ -12,6 +12,7 @@ from wardstats.plans import trends as tr
 
 CASES = [
     (tr.state_weekly_occupancy, tr.STATE_WEEKLY_OCCUPANCY_SQL),
+    (tr.state_icu_occupancy, tr.STATE_ICU_OCCUPANCY_SQL),
     (tr.facility_occupancy_rolling, tr.FACILITY_OCCUPANCY_ROLLING_SQL),
     (tr.facility_week_over_week, tr.FACILITY_WEEK_OVER_WEEK_SQL),
     (tr.state_covid_week_over_week, tr.STATE_COVID_WEEK_OVER_WEEK_SQL),

@@ -43,6 +43,30 @@ def state_weekly_occupancy(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def state_icu_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Per (state, week): pooled ICU occupancy and the share of occupied ICU beds holding COVID patients.
+
+    Occupancy pools rows where ICU beds and ICU occupied are both known; the
+    COVID share pools rows where ICU occupied and ICU COVID are both known.
+    Both are NULL on a zero or missing denominator. NULL state is a group.
+    """
+    beds_known = F.col("icu_beds").isNotNull() & F.col("icu_bed_occupied").isNotNull()
+    covid_known = F.col("icu_bed_occupied").isNotNull() & F.col("icu_covid").isNotNull()
+    rows = _with_facility(spark, root, "state").withColumns({
+        "_beds": F.when(beds_known, F.col("icu_beds")),
+        "_occ": F.when(beds_known, F.col("icu_bed_occupied")),
+        "_cov_occ": F.when(covid_known, F.col("icu_bed_occupied")),
+        "_cov": F.when(covid_known, F.col("icu_covid")),
+    })
+    return rows.groupBy("state", "collection_week").agg(
+        F.count("*").cast("bigint").alias("facility_count"),
+        sum_as_double("_beds").alias("icu_beds"),
+        sum_as_double("_occ").alias("icu_bed_occupied"),
+        pooled_ratio("_occ", "_beds").alias("icu_occupancy"),
+        pooled_ratio("_cov", "_cov_occ").alias("icu_covid_share"),
+    )
+
+
 def facility_occupancy_rolling(spark: SparkSession, root: str) -> DataFrame:
     """Per facility and week: adult occupancy and its trailing four-week pooled value.
 
@@ -426,3 +450,15 @@ r AS (
   FROM g)
 SELECT * FROM r WHERE streak >= 3
 """
+
+STATE_ICU_OCCUPANCY_SQL = """
+SELECT f.state, w.collection_week, count(*)::BIGINT AS facility_count,
+  sum(CASE WHEN w.icu_bed_occupied IS NOT NULL THEN w.icu_beds END)::DOUBLE AS icu_beds,
+  sum(CASE WHEN w.icu_beds IS NOT NULL THEN w.icu_bed_occupied END)::DOUBLE AS icu_bed_occupied,
+  sum(CASE WHEN w.icu_beds IS NOT NULL THEN w.icu_bed_occupied END)::DOUBLE
+    / nullif(sum(CASE WHEN w.icu_bed_occupied IS NOT NULL THEN w.icu_beds END)::DOUBLE, 0) AS icu_occupancy,
+  sum(CASE WHEN w.icu_bed_occupied IS NOT NULL THEN w.icu_covid END)::DOUBLE
+    / nullif(sum(CASE WHEN w.icu_covid IS NOT NULL THEN w.icu_bed_occupied END)::DOUBLE, 0) AS icu_covid_share
+FROM weekly_capacity w JOIN facilities f ON w.hospital_id = f.id
+GROUP BY 1, 2
+"""
