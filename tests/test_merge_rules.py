@@ -117,3 +117,12 @@ def test_store_run_matches_and_is_idempotent(spark, root):
     assert store.store_table(spark, target, "weekly_capacity").count() == expected.count()
     quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
     assert quarantine.filter("reason = 'not_available'").count() == 1
+
+
+def test_init_store_never_overwrites(spark, tmp_path):
+    target = str(tmp_path / "store")
+    summary = {r.table: r.rows for r in store.init_store(spark, target).collect()}
+    assert summary == {"facilities": 0, "weekly_capacity": 0, "quality_ratings": 0, "load_ledger": 0}
+    with pytest.raises(ValueError):
+        store.init_store(spark, target)
+    assert store.current_run(spark, target) == (0, "seed")
