@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstats.schemas import CAPACITY_FACILITY_COLUMNS, CAPACITY_MEASURES, POINT_COLUMN, RATING_HEADERS
@@ -40,15 +40,15 @@ def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_lines(df: DataFrame, file_id: int) -> DataFrame:
-    # One file is one task (multiLine), and within a task rows come in file
-    # order, so the increasing id orders the lines of this file.
-    seq = F.monotonically_increasing_id()
-    return (
-        df.withColumn("_seq", seq)
-        .withColumn("line_no", F.row_number().over(Window.orderBy("_seq")).cast("bigint"))
-        .withColumn("file_id", F.lit(file_id).cast("bigint"))
-        .drop("_seq")
-    )
+    """Add ``file_id`` and the 1-based data line number ``line_no``.
+
+    With ``multiLine`` a CSV file is never split, so it is read by one task
+    in file order, and the row's position within that task is its line. The
+    increasing id holds that position in its low 33 bits, so no window or
+    shuffle is needed.
+    """
+    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return df.withColumns({"line_no": (position + 1).cast("bigint"), "file_id": F.lit(file_id).cast("bigint")})
 
 
 def scan_capacity_csv(spark: SparkSession, files: Sequence[tuple[int, str]]) -> DataFrame:
