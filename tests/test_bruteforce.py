@@ -186,3 +186,23 @@ def test_forecast_extends_each_state(spark):
         assert r.forecast_beds_covid >= 0
         assert (r.forecast_week - r.last_week).days == 7 * r.horizon
     assert all(sorted(x.horizon for x in v) == [1, 2, 3, 4] for v in per_state.values())
+
+
+def test_repeat_candidates_are_confirmed_row_by_row(spark):
+    from tests.feeds import capacity_frame, capacity_row
+
+    # made-up files: 2 repeats 1 in another line order, 3 differs in one value, 4 adds a copy
+    rows = [
+        capacity_row(1, 1, "000001", "2022-09-23"), capacity_row(1, 2, "000002", "2022-09-23"),
+        capacity_row(2, 2, "000002", "2022-09-23"), capacity_row(2, 1, "000001", "2022-09-23"),
+        capacity_row(3, 1, "000001", "2022-09-23"), capacity_row(3, 2, "000002", "2022-09-30"),
+        capacity_row(4, 1, "000001", "2022-09-23"), capacity_row(4, 2, "000002", "2022-09-23"),
+        capacity_row(4, 2, "000002", "2022-09-23"),
+    ]
+    feed = capacity_frame(spark, rows)
+    candidates = spark.createDataFrame(
+        [(2, "capacity", 1), (3, "capacity", 1), (4, "capacity", 1)], "file_id long, feed_kind string, _candidate long"
+    )
+    empty = spark.createDataFrame([], "file_id long, line_no long, facility_id string")
+    got = {(r.file_id, r.repeat_of) for r in feeds._confirm_repeats(candidates, {"capacity": feed, "ratings": empty}).collect()}
+    assert got == {(2, 1)}
