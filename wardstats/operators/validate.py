@@ -24,7 +24,7 @@ from wardstats.functions import (
 )
 from wardstats.functions.text import DECIMAL_PATTERN, sql_literal
 from wardstats.operators.clean import capacity_batch, parse_measures, ratings_batch, repair_measures
-from wardstats.schemas import CAPACITY_PAIRS, LATITUDE, LONGITUDE, MEASURES, NOT_AVAILABLE
+from wardstats.schemas import CAPACITY_PAIRS, MEASURES, NOT_AVAILABLE
 
 Check = tuple[str, str, Column | str]
 
@@ -120,8 +120,10 @@ def capacity_violations_of(batch: DataFrame) -> DataFrame:
         ("type", m, f"{m}_text IS NOT NULL AND NOT ({m}_text RLIKE {sql_literal(DECIMAL_PATTERN)})") for m in MEASURES
     ]
     checks += [
-        ("type", "latitude", f"_lat IS NOT NULL AND try_cast(_lat AS {LATITUDE.simpleString()}) IS NULL"),
-        ("type", "longitude", f"_lon IS NOT NULL AND try_cast(_lon AS {LONGITUDE.simpleString()}) IS NULL"),
+        # A coordinate that cannot be stored: |latitude| >= 100 does not fit
+        # decimal(8,6), |longitude| >= 1000 does not fit decimal(9,6).
+        ("type", "latitude", "abs(try_cast(_lat AS double)) >= 100"),
+        ("type", "longitude", "abs(try_cast(_lon AS double)) >= 1000"),
         ("not_null", "hospital_id", "hospital_id IS NULL"),
         ("not_null", "collection_week", "week_text IS NULL"),
     ]

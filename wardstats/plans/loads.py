@@ -426,10 +426,10 @@ bad AS (
     OR (bc_t IS NOT NULL AND NOT regexp_full_match(bc_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
     OR (ic_t IS NOT NULL AND NOT regexp_full_match(ic_t, '[+-]?[0-9]+(\\.[0-9]+)?'))
     OR (regexp_matches(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)') AND (
-          TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 2)
-                   AS DECIMAL(8,6)) IS NULL
-       OR TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 1)
-                   AS DECIMAL(9,6)) IS NULL))),
+          abs(TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 2)
+                       AS DOUBLE)) >= 100
+       OR abs(TRY_CAST(regexp_extract(pt, '^POINT \\(([+-]?[0-9]+\\.[0-9]+)\\s+([+-]?[0-9]+\\.[0-9]+)\\)', 1)
+                       AS DOUBLE)) >= 1000))),
 ok AS (
   SELECT c.*, f.arrived_at FROM clean c JOIN feed_files f USING (file_id)
   WHERE f.feed_kind = 'capacity' AND c.file_id NOT IN (SELECT file_id FROM bad)),
@@ -465,9 +465,9 @@ WHERE {t} IS NOT NULL AND NOT regexp_full_match({t}, {_NUM_RE})
 """
     for t, name in _TEXT_MEASURES
 ) + f"""UNION ALL SELECT file_id, line_no, pk, 'type', 'latitude' FROM b
-WHERE regexp_matches(pt, {_POINT_RE}) AND TRY_CAST(regexp_extract(pt, {_POINT_RE}, 2) AS DECIMAL(8,6)) IS NULL
+WHERE regexp_matches(pt, {_POINT_RE}) AND abs(TRY_CAST(regexp_extract(pt, {_POINT_RE}, 2) AS DOUBLE)) >= 100
 UNION ALL SELECT file_id, line_no, pk, 'type', 'longitude' FROM b
-WHERE regexp_matches(pt, {_POINT_RE}) AND TRY_CAST(regexp_extract(pt, {_POINT_RE}, 1) AS DECIMAL(9,6)) IS NULL
+WHERE regexp_matches(pt, {_POINT_RE}) AND abs(TRY_CAST(regexp_extract(pt, {_POINT_RE}, 1) AS DOUBLE)) >= 1000
 """
 
 RATING_BATCH_VIOLATIONS_SQL = f"""
