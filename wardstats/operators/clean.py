@@ -32,9 +32,6 @@ from wardstats.schemas import (
     POINT_COLUMN,
 )
 
-MEASURE_TEXTS = tuple(f"{m}_text" for m in MEASURES)
-
-
 def first_per_group(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
     """One row per ``keys`` group: the one with the smallest ``order`` value.
 
