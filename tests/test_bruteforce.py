@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -206,3 +207,40 @@ def test_repeat_candidates_are_confirmed_row_by_row(spark):
     empty = spark.createDataFrame([], "file_id long, line_no long, facility_id string")
     got = {(r.file_id, r.repeat_of) for r in feeds._confirm_repeats(candidates, {"capacity": feed, "ratings": empty}).collect()}
     assert got == {(2, 1)}
+
+
+def test_forecast_matches_least_squares(spark):
+    import numpy as np
+
+    weekly = _table("weekly_capacity")
+    fac = {r["id"]: r["state"] for r in _table("facilities")}
+    totals = defaultdict(lambda: defaultdict(_Total))
+    for r in weekly:
+        if r["hospital_id"] in fac and r["beds_covid"] is not None:
+            totals[fac[r["hospital_id"]]][r["collection_week"]].add(r["beds_covid"])
+    got = defaultdict(dict)
+    for r in trends.covid_beds_forecast(spark, table_root("sf0.01")).collect():
+        got[r.state][r.horizon] = r.forecast_beds_covid
+    assert set(got) == set(totals)
+    for state, weeks in totals.items():
+        recent = sorted(weeks)[-8:]
+        x = np.array([w.toordinal() / 7.0 for w in recent])
+        y = np.array([float(weeks[w].total) for w in recent])
+        for h in (1, 2, 3, 4):
+            tx = (recent[-1].toordinal() + 7 * h) / 7.0
+            if len(recent) > 1 and np.ptp(x) > 0:
+                slope, icpt = np.polyfit(x, y, 1)
+                want = max(0.0, slope * tx + icpt)
+            else:
+                want = max(0.0, float(y.mean()))
+            assert math.isclose(got[state][h], want, rel_tol=1e-6, abs_tol=1e-6), (state, h)
+
+
+class _Total:
+    """An exact running sum of decimal values."""
+
+    def __init__(self):
+        self.total = Decimal(0)
+
+    def add(self, v):
+        self.total += v
