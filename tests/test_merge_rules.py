@@ -126,3 +126,21 @@ def test_init_store_never_overwrites(spark, tmp_path):
     with pytest.raises(ValueError):
         store.init_store(spark, target)
     assert store.current_run(spark, target) == (0, "seed")
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from tests.conftest import table_root
+
+    root = table_root("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = loads.load_capacity_files(spark, root).collect()
+        dims_few = loads.merge_facility_dimension(spark, root).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = loads.load_capacity_files(spark, root).collect()
+        dims_many = loads.merge_facility_dimension(spark, root).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, few), key=str) == sorted(map(tuple, many), key=str)
+    assert sorted(map(tuple, dims_few), key=str) == sorted(map(tuple, dims_many), key=str)
