@@ -2,10 +2,10 @@
 
 Ids that share a key are linked; components are the transitive closure.
 Rather than forming every pair of ids under a key, each round takes the
-smallest label among a key's members and hands it back to those members
-(two map-side combined aggregations and one join), until no label moves.
-The number of rounds grows with the diameter of the components, not with
-their size, and each round's labels are checkpointed to keep the plan short.
+smallest label among a key's members and hands it back to those members. Each
+id then also takes over the label of its label, so the distance that a label
+travels doubles from round to round and even long chains settle in few rounds.
+Each round's labels are checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
@@ -14,27 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Label every id with the smallest id of its component.
 
     ``memberships`` has columns (id, key); an id may belong to several keys.
     Returns (id, component) for every id that appears.
     """
-    edges = memberships.select("id", "key").distinct()
-    if checkpoint:
-        edges = edges.checkpoint()
+    edges = memberships.select("id", "key").distinct().checkpoint()
     labels = edges.select("id").distinct().withColumn("component", F.col("id"))
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("component").alias("_k"))
         offered = edges.join(key_min, "key").groupBy("id").agg(F.min("_k").alias("_new"))
-        nxt = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias("component"),
-            (F.col("_new") < F.col("component")).alias("_moved"),
-        )
-        if checkpoint:
-            nxt = nxt.checkpoint()
-        moved = nxt.filter(F.col("_moved")).limit(1).count()
+        # A label is itself an id, and what it was offered is at most what it has.
+        target = offered.select(F.col("id").alias("_new"), F.col("_new").alias("_next"))
+        nxt = labels.join(offered, "id").join(target, "_new").select("id", F.col("_next").alias("component"), (F.col("_next") < F.col("component")).alias("_moved"))
+        nxt = nxt.checkpoint()
         labels = nxt.select("id", "component")
-        if moved == 0:
+        if nxt.filter(F.col("_moved")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
