@@ -1,73 +1,171 @@
-"""Token ids of whole texts, encoded through a cache of text pieces.
+"""Token ids of whole texts, encoded through a cache of words.
 
-Byte-level and word-level BPE never merge across the start of a word, so the
-ids of a text are the ids of its pieces in turn. Most pieces repeat; each
-worker keeps their ids and asks the tokenizer only for pieces it has not met.
+The tokenizers' BPE never merges across the start of a word, so a text's ids
+are those of its words in turn. Most words repeat; each worker keeps their ids
+and asks the tokenizer only for words it does not know.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Unicode's White_Space characters, which the tokenizers' patterns call \s.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the space before it, or white space that stands before none.
-SPACED_PIECES = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Words alone, for tokenizers that drop white space.
-WORD_PIECES = re.compile(f"[^{SPACE}]+")
-#: Pieces that a worker keeps before it starts its cache afresh.
-CACHE_PIECES = 400_000
+SPACED_WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: White space at an end of a word that was cut out between single spaces.
+LOOSE_SPACE = re.compile(f"^(?!\n)[{SPACE}]|^\n[{SPACE}]|[{SPACE}]$|^$")
+#: Marks that are a piece of their own after a letter and before white space.
+MARKS = (",", ".")
+#: Words that a worker keeps; beyond that it drops the less used half.
+CACHE_WORDS = 600_000
+#: Texts to encode at once: the more, the fewer words have to be looked up.
+ENCODED_ROWS = 1024
 
 
-class PieceEncoder:
-    """Ids of many texts at once, as one array and the number of ids of each."""
+class _Rows(dict):
+    """Numbers words in the order they are first asked for."""
 
-    def __init__(self, tokenizer_file: str, pattern: re.Pattern, cache_pieces: int = CACHE_PIECES):
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.findall = pattern.findall
-        self.cache_pieces = cache_pieces
-        self._forget()
+    def __init__(self, words=()):
+        super().__init__(zip(words, range(len(words))))
+        self.new: list = []
+
+    def __missing__(self, word):
+        self[word] = row = len(self)
+        self.new.append(word)
+        return row
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all spans, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class TextEncoder:
+    """Ids of many texts at once, without special tokens around them.
+
+    ``keeps_space`` tells whether the tokenizer encodes white space, as
+    byte-level BPE does, or drops it and the case.
+    """
+
+    def __init__(self, tokenizer_file: str, keeps_space: bool, cache_words: int = CACHE_WORDS):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
+        self.tokenizer, self.letters = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        for t in (self.tokenizer, self.letters):
+            t.no_truncation()
+            t.no_padding()
+        # A word of letters alone is one piece, so its patterns can be left out.
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        if not keeps_space:
+            self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.keeps_space, self.cache_words = keeps_space, cache_words
+        self.rows = _Rows()
+        self.ids, self.starts, self.lengths, self.uses, self.loose = np.empty(0, np.uint32), *np.empty((3, 0), np.int64), np.empty(0, bool)
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        if not self.keeps_space:
+            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # A word stands for itself with a space before it, unless it begins
+        # with a line break. The one put before the text is dropped again.
+        return pc.split_pattern(pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), ""), " ")
+
+    def _exact_words(self, text: str) -> list:
+        """The same for texts with several white-space characters in a row; tuples stand for just themselves."""
+        return [w[1:] if w[0] == " " and not w[-1].isspace() else (w,) for w in SPACED_WORDS.findall(text)]
+
+    def _plain(self, word) -> str:
+        if isinstance(word, tuple):
+            return word[0]
+        return f" {word}" if self.keeps_space and not word.startswith("\n") else word
+
+    def _encode(self, words: list) -> list[bytes]:
+        """Ids of new words; those of letters, with a mark after them or not, share their encoding."""
+        stems, others = {}, {}
+        for w in words:
+            stem = w[:-1] if isinstance(w, str) and w[-1:] in MARKS else w
+            (stems if isinstance(w, str) and stem.isalpha() else others)[w] = stem
+        new = [w for w in dict.fromkeys(stems.values()) if self.rows.get(w, len(self.starts)) >= len(self.starts)]
+        found = dict(zip(new, self._ids(self.letters, map(self._plain, new))))
+        others = dict(zip(others, self._ids(self.tokenizer, map(self._plain, others))))
+        marks = dict(zip(MARKS, self._ids(self.tokenizer, MARKS)))
+
+        def known(word: str) -> bytes:
+            if word in found:
+                return found[word]
+            row = self.rows[word]
+            return self.ids[self.starts[row] : self.starts[row] + self.lengths[row]].tobytes()
+
+        return [others[w] if w in others else known(stems[w]) + (marks[w[-1]] if stems[w] != w else b"") for w in words]
+
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, texts) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        new, self.rows.new = self.rows.new, []
+        found = self._encode(new)
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        loose = [self.keeps_space and isinstance(w, str) and not w.isalnum() and bool(LOOSE_SPACE.search(w)) for w in new]
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.ids = np.append(self.ids, np.frombuffer(b"".join(found), np.uint32))
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        self.loose = np.append(self.loose, np.array(loose, bool))
 
     def _forget(self) -> None:
-        self.row: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.lengths = np.empty(0, np.int64)
-        self.starts = np.empty(0, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.row.update(zip(pieces, range(len(self.row), len(self.row) + len(pieces))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.row) > self.cache_pieces:
+        kept = np.flatnonzero(self.uses > np.median(self.uses))
+        words = list(self.rows)
+        self.rows = _Rows([words[i] for i in kept.tolist()])
+        self.ids = self.ids[_spans(self.starts[kept], self.lengths[kept])]
+        self.lengths, self.uses, self.loose = self.lengths[kept], self.uses[kept] // 2, self.loose[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _look_up(self, words: list) -> np.ndarray:
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        if self.rows.new:
+            self._learn()
+        return rows
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the number of ids of each text."""
+        if len(self.rows) > self.cache_words:
             self._forget()
-        by_text = [self.findall(t) for t in texts]
-        pieces = [p for found in by_text for p in found]
-        if missing := [p for p in dict.fromkeys(pieces) if p not in self.row]:
-            self._learn(missing)
-        rows = np.fromiter(map(self.row.__getitem__, pieces), np.int64, len(pieces))
-        lengths = self.lengths[rows]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[rows] - ends + lengths, lengths) + np.arange(lengths.sum())]
-        last = np.cumsum(np.fromiter(map(len, by_text), np.int64, len(by_text)))
-        counts = np.diff(np.concatenate([[0], ends])[np.concatenate([[0], last])])
-        return ids, counts
+        words = self._words(texts)
+        distinct = words.flatten().dictionary_encode()
+        rows = self._look_up(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        sizes = pc.list_value_length(words).to_numpy().astype(np.int64)
+        exact = np.zeros(len(texts), bool)
+        if self.loose[rows].any():
+            exact = np.logical_or.reduceat(self.loose[rows], np.cumsum(sizes) - sizes)
+            found = [self._exact_words(t) for t in texts.filter(pa.array(exact)).to_pylist()]
+            regular = rows[~np.repeat(exact, sizes)]
+            sizes[exact] = list(map(len, found))
+            own = np.repeat(exact, sizes)
+            rows = np.empty(len(own), np.int64)
+            rows[~own], rows[own] = regular, self._look_up([w for words in found for w in words])
+        self.uses += np.bincount(rows, minlength=len(self.uses))
+        starts, lengths = self.starts[rows], self.lengths[rows]
+        ends = np.cumsum(sizes)
+        if self.keeps_space:
+            starts[(ends - sizes)[~exact]] += 1
+            lengths[(ends - sizes)[~exact]] -= 1
+        counts = np.diff(np.append(0, np.cumsum(lengths))[np.append(0, ends)])
+        return self.ids[_spans(starts, lengths)], counts
 
 
 @lru_cache(maxsize=4)
-def piece_encoder(tokenizer_file: str, pattern: re.Pattern) -> PieceEncoder:
+def text_encoder(tokenizer_file: str, keeps_space: bool) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept between its tasks."""
-    return PieceEncoder(tokenizer_file, pattern)
+    return TextEncoder(tokenizer_file, keeps_space)
 
 
 def append_id(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

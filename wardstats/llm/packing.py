@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstats.llm.corpus import keep_table, read_documents, slices, text_or_empty, tokenizer_path
-from wardstats.llm.encoding import WORD_PIECES, append_id, piece_encoder
+from wardstats.llm.encoding import ENCODED_ROWS, append_id, text_encoder
 
 WINDOW_TOKENS = 4096
 #: Tokens that a queue serves at once: a document's pieces are about this long.
@@ -76,8 +76,8 @@ def encode_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
 
     def encode(batches):
         part, filled = TaskContext.get().partitionId(), {}
-        for batch in slices(batches):
-            ids, counts = append_id(*piece_encoder(tokenizer_file, WORD_PIECES).encode(batch.column("text").to_pylist()), end_id)
+        for batch in slices(batches, ENCODED_ROWS):
+            ids, counts = append_id(*text_encoder(tokenizer_file, keeps_space=False).encode(batch.column("text")), end_id)
             ends, starts = np.cumsum(counts), []
             for source, n in zip(batch.column("source").to_pylist(), counts.tolist()):
                 starts.append(filled.get(source, 0))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstats.llm.corpus import ensure_checkpoint_dir, keep_table, read_documents, slices, text_or_empty, tokenizer_path
-from wardstats.llm.encoding import SPACED_PIECES, append_id, piece_encoder
+from wardstats.llm.encoding import ENCODED_ROWS, append_id, text_encoder
 from wardstats.session import scratch_path
 
 #: Byte lengths of the four ranks that a control byte describes.
@@ -47,8 +47,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     """doc_id and the text's ids as little-endian unsigned 32-bit integers."""
 
     def encode(batches):
-        for batch in slices(batches):
-            ids, counts = append_id(*piece_encoder(tokenizer_file, SPACED_PIECES).encode(batch.column("text").to_pylist()), end_id)
+        for batch in slices(batches, ENCODED_ROWS):
+            ids, counts = append_id(*text_encoder(tokenizer_file, keeps_space=True).encode(batch.column("text")), end_id)
             ends = np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([ids[e - n : e].astype("<u4").tobytes() for e, n in zip(ends, counts)], pa.binary())], ["doc_id", "ids"]
