@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstats.llm.corpus import read_documents
+from wardstats.llm.corpus import keep_table, read_documents
 from wardstats.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -24,6 +24,8 @@ BLOCK_BITS = 64 // BLOCKS
 RADIUS = 2 * BLOCKS - 1
 #: Shingles of the benchmark that are broadcast at most (about 30 bytes each); more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
+#: Documents with such a shingle that are broadcast at most, with their places (about 100 bytes each).
+BROADCAST_DOCUMENTS = 200_000
 
 
 def shingles(text: Column) -> Column:
@@ -67,10 +69,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
     if known.count() <= BROADCAST_SHINGLES:
         known = F.broadcast(known)
 
-    hashed = docs.select(key, shingles(F.col("text")).alias("hashes"))
-    met = hashed.select(key, "hashes", F.posexplode("hashes").alias("at", "hash")).join(known, "hash")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("hashes") - F.col("size")))
-    windows = met.select(key, "size", start.alias("first_word"), F.slice("hashes", start + 1, F.col("size")).alias("hashes")).distinct()
+    rows = docs.select(key, "text")
+    met = rows.select(key, F.posexplode(shingles(F.col("text"))).alias("at", "hash")).join(known, "hash")
+    places = met.select(key, "size", F.greatest(F.lit(0), F.col("at") - F.col("item_at")).alias("start")).distinct()
+    places = keep_table(places.groupBy(key).agg(F.collect_list(F.struct("size", "start")).alias("places")), "benchmark-places")
+    if places.count() <= BROADCAST_DOCUMENTS:
+        places = F.broadcast(places)
+    hashed = rows.join(places, key).select(key, "places", shingles(F.col("text")).alias("hashes"))
+    # A window that would go over the end is moved back to it.
+    cut = "transform(places, p -> named_struct('size', p.size, 'first_word', greatest(0, least(p.start, size(hashes) - p.size))))"
+    windows = hashed.select(key, "hashes", F.expr(f"inline(array_distinct({cut}))")).select(key, "size", "first_word", F.slice("hashes", F.col("first_word") + 1, F.col("size")).alias("hashes"))
     printed = windows.withColumn("bits", simhash("hashes"))
 
     probes = printed.withColumn("block", F.explode(block_keys("bits", neighbours=False)))
