@@ -50,10 +50,10 @@ def _mixed(s: str) -> bool:
 
 def contexts(text: str) -> list[list[tuple[int, int]]]:
     """Token spans around each string that could be a secret."""
-    found, last = [], -1
+    found, end, last = [], 0, 0
     for m in CANDIDATE.finditer(text):
         if m.start() >= last and _mixed(m[0]):
-            low, last = max(last, m.start() - BEFORE, 0), m.end() + AFTER
+            low, end, last = max(end, m.start() - BEFORE), m.end(), m.end() + AFTER
             found.append([t.span() for t in TOKEN.finditer(text, low, last)])
     return found
 
