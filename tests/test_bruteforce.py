@@ -223,7 +223,7 @@ def test_forecast_matches_least_squares(spark):
         got[r.state][r.horizon] = r.forecast_beds_covid
     assert set(got) == set(totals)
     for state, weeks in totals.items():
-        recent = sorted(weeks)[-8:]
+        recent = sorted(weeks)
         x = np.array([w.toordinal() / 7.0 for w in recent])
         y = np.array([float(weeks[w].total) for w in recent])
         for h in (1, 2, 3, 4):

@@ -104,11 +104,16 @@ class Backlog:
 
     @cached_property
     def capacity_files(self) -> DataFrame:
-        return merge.accepted_files(self.manifest, self.rejected, "capacity")
+        return self._accepted("capacity", "capacity_violations")
 
     @cached_property
     def rating_files(self) -> DataFrame:
-        return merge.accepted_files(self.manifest, self.rejected, "ratings")
+        return self._accepted("ratings", "rating_violations")
+
+    def _accepted(self, kind: str, violations: str) -> DataFrame:
+        """Files of one kind without a violation; the other kind's feed is not read for it."""
+        known = self.__dict__.get("rejected")
+        return merge.accepted_files(self.manifest, getattr(self, violations) if known is None else known, kind)
 
     @cached_property
     def all_files(self) -> DataFrame:

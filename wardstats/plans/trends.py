@@ -242,8 +242,8 @@ def icu_strain_alerts(spark: SparkSession, root: str, threshold: float = 0.9, mi
     """Facility-weeks in a run of ``min_weeks`` or more consecutive strained ICU weeks.
 
     Strained: ICU occupancy at or above ``threshold`` with ICU beds known and
-    positive, compared in exact decimals (8.1 of 9.0 beds is exactly 0.9). Runs are found with the gaps-and-islands pattern: within a
-    facility, consecutive weeks keep ``week - 7 * row_number`` constant.
+    positive, compared in exact decimals (8.1 of 9.0 beds is exactly 0.9). A run goes on
+    only with a week exactly 7 days after the one before it.
     """
     strained = _weekly(spark, root).filter(
         (F.col("icu_beds") > 0)
@@ -251,9 +251,8 @@ def icu_strain_alerts(spark: SparkSession, root: str, threshold: float = 0.9, mi
         & (F.col("icu_bed_occupied") >= F.col("icu_beds") * F.lit(threshold).cast("decimal(4,3)"))
     ).select("hospital_id", "collection_week")
     w = Window.partitionBy("hospital_id").orderBy("collection_week")
-    runs = strained.withColumn(
-        "_run", F.date_sub("collection_week", (F.row_number().over(w) * 7).cast("int"))
-    )
+    begins = ~F.lag("collection_week").over(w).eqNullSafe(F.date_sub("collection_week", 7))
+    runs = strained.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(w))
     wr = Window.partitionBy("hospital_id", "_run").orderBy("collection_week")
     return runs.select(
         "hospital_id",
@@ -281,11 +280,11 @@ def occupancy_percentiles_by_state(spark: SparkSession, root: str, accuracy: int
     )
 
 
-def covid_beds_forecast(spark: SparkSession, root: str, history_weeks: int = 8, horizon: int = 4) -> DataFrame:
+def covid_beds_forecast(spark: SparkSession, root: str, horizon: int = 4) -> DataFrame:
     """Forecast each state's COVID inpatient beds for the next ``horizon`` weeks.
 
-    A least-squares line is fitted per state to its last ``history_weeks``
-    weekly totals (``regr_slope`` / ``regr_intercept``, ordinary aggregates)
+    A least-squares line is fitted per state to all its weekly totals
+    (``regr_slope`` / ``regr_intercept``, ordinary aggregates)
     and extended week by week from the state's latest week. States with a
     single week of history get a flat forecast. Forecasts below zero are
     clipped to zero.
@@ -296,10 +295,8 @@ def covid_beds_forecast(spark: SparkSession, root: str, history_weeks: int = 8,
         .agg(F.sum("beds_covid").cast("double").alias("beds_covid"))
         .filter(F.col("beds_covid").isNotNull())
     )
-    w = Window.partitionBy("state").orderBy(F.desc("collection_week"))
-    recent = per_state.withColumn("_age", F.row_number().over(w)).filter(F.col("_age") <= history_weeks)
     x = F.unix_date("collection_week").cast("double") / F.lit(7.0)
-    fit = recent.groupBy("state").agg(
+    fit = per_state.groupBy("state").agg(
         F.max("collection_week").alias("last_week"),
         F.count("*").cast("int").alias("history_points"),
         F.regr_slope("beds_covid", x).alias("_slope"),
@@ -440,9 +437,10 @@ ICU_STRAIN_ALERTS_SQL = """
 WITH s AS (
   SELECT hospital_id, collection_week FROM weekly_capacity
   WHERE icu_beds > 0 AND icu_bed_occupied IS NOT NULL AND icu_bed_occupied >= icu_beds * 0.9),
-g AS (
-  SELECT *, collection_week - INTERVAL (7 * row_number() OVER (PARTITION BY hospital_id
-           ORDER BY collection_week)) DAY AS grp FROM s),
+b AS (
+  SELECT *, CASE WHEN lag(collection_week) OVER (PARTITION BY hospital_id ORDER BY collection_week)
+           = collection_week - INTERVAL 7 DAY THEN 0 ELSE 1 END AS begins FROM s),
+g AS (SELECT *, sum(begins) OVER (PARTITION BY hospital_id ORDER BY collection_week) AS grp FROM b),
 r AS (
   SELECT hospital_id, collection_week,
     row_number() OVER (PARTITION BY hospital_id, grp ORDER BY collection_week)::INTEGER AS streak,
