@@ -49,13 +49,16 @@ def _mixed(s: str) -> bool:
 
 
 def contexts(text: str) -> list[list[tuple[int, int]]]:
-    """Token spans around each string that could be a secret."""
-    found, end, last = [], 0, 0
+    """Token spans around the strings that could be secrets; contexts that meet are one."""
+    found: list[list[int]] = []
     for m in CANDIDATE.finditer(text):
-        if m.start() >= last and _mixed(m[0]):
-            low, end, last = max(end, m.start() - BEFORE), m.end(), m.end() + AFTER
-            found.append([t.span() for t in TOKEN.finditer(text, low, last)])
-    return found
+        if _mixed(m[0]):
+            low, high = max(0, m.start() - BEFORE), m.end() + AFTER
+            if found and low < found[-1][1]:
+                found[-1][1] = high
+            else:
+                found.append([low, high])
+    return [[t.span() for t in TOKEN.finditer(text, low, high)] for low, high in found]
 
 
 def _shape(token: str) -> str:
