@@ -35,8 +35,8 @@ TOXIC_SCORE = 0.7
 BLOCK = 64
 
 WORD = re.compile(r"[^\W_]+")
-#: Words whose terms a worker remembers before it starts afresh.
-KNOWN_WORDS = 300_000
+#: Words without terms that a worker remembers before it starts afresh.
+PLAIN_WORDS = 500_000
 
 
 def terms_of(word: str) -> list[str]:
@@ -54,7 +54,7 @@ class ExampleIndex:
         n_toxic, n_clean = sum(toxic), len(toxic) - sum(toxic)
         lift = {t: (n / n_toxic) / ((found[0][t] + 0.5) / (n_clean + 1)) for t, n in found[1].items() if n >= max(3, TERM_SHARE * n_toxic)}
         kept = sorted((t for t, x in lift.items() if x >= TERM_LIFT), key=lambda t: (-found[1][t] * math.log(lift[t]), t))[:TERMS]
-        self.terms, self.numbers, self.known = kept, {t: i for i, t in enumerate(kept)}, {}
+        self.terms, self.numbers, self.plain = kept, {t: i for i, t in enumerate(kept)}, set()
         self.idf = [math.log((1 + len(texts)) / (1 + found[0][t] + found[1][t])) + 1 for t in kept]
         vectors = [self.vector(t) for t in texts]
         bare = [label for v, label in zip(vectors, toxic) if not v]
@@ -74,12 +74,13 @@ class ExampleIndex:
 
     def vector(self, text: str) -> dict[int, float]:
         """Unit TF-IDF vector of a text, by term number."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+        if len(self.plain) > PLAIN_WORDS:
+            self.plain.clear()
         counts: Counter[int] = Counter()
-        for word, n in Counter(WORD.findall(text.lower())).items():
-            if (numbers := self.known.get(word)) is None:
-                numbers = self.known[word] = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
+        for word, n in Counter(w for w in WORD.findall(text.lower()) if w not in self.plain).items():
+            numbers = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
+            if not numbers:
+                self.plain.add(word)
             for i in numbers:
                 counts[i] += n
         weights = {i: (1 + math.log(n)) * self.idf[i] for i, n in sorted(counts.items())}
@@ -123,7 +124,7 @@ class ExampleIndex:
         return *self._judge(tuple(vector.items())), [self.terms[i] for i in vector]
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"plain": set()}
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
