@@ -4,10 +4,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from tests.llm.conftest import TEXTS, documents
+from wardstats.llm import ngram_join
 from wardstats.llm.decontamination import drop_leaks, find_leaks
 from wardstats.llm.fingerprints import differing_sections, fingerprint, fingerprint_edits
-from wardstats.llm.ngram_join import drop_similar, join_similar
+from wardstats.llm.ngram_join import drop_similar, join_similar, part_keys
 
 
 def _near_copies(seed=1):
@@ -50,6 +53,31 @@ def test_join_finds_every_link(spark, no_documents):
     assert join_similar(no_documents).count() == 0
 
 
+def test_join_of_large_clusters(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 3)
+    monkeypatch.setattr(ngram_join, "SHARED_SETS", 1)
+    rng = random.Random(5)
+    texts, base = [], [f"w{i}" for i in range(90)]
+    for step in range(40):  # made-up chain: only texts a few steps apart are similar
+        base[rng.randrange(90)] = f"x{step}"
+        texts.append(" ".join(base))
+    rng.shuffle(texts)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for percent in (85, 93):
+        assert [r.component_id for r in join_similar(frame, percent=percent).orderBy("doc_id").collect()] == _components(texts, percent=percent)[1]
+
+
+def test_similar_sets_have_parts_in_common():
+    rng = np.random.default_rng(3)
+    for percent in (60, 80, 85):
+        for size in [*range(1, 40), 100, 1000] * 5:
+            grams = np.unique(rng.integers(0, 1 << 64, 2 * size, np.uint64))
+            other = rng.permutation(grams)[: len(grams) - len(grams) * (100 - percent) // 100]
+            (a, needed), (b, _) = part_keys(grams, percent), part_keys(np.sort(other), percent)
+            common = np.intersect1d(a, b)
+            assert len(other) == len(grams) or any(0 < needed[k] <= np.count_nonzero(common % 2 == k) for k in (0, 1))
+
+
 def test_join_keeps_odd_rows(odd_documents):
     assert join_similar(odd_documents).count() == len(TEXTS)
     assert drop_similar(odd_documents).columns == odd_documents.columns
