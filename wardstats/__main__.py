@@ -1,10 +1,14 @@
 """Command line: run a load, a stream or a report job.
 
+    python -m wardstats init   --store STORE
+    python -m wardstats load-csv --store STORE --kind capacity|ratings [--date YYYY-MM-DD] PATH...
     python -m wardstats load   --tables ROOT --store STORE [--seed]
     python -m wardstats stream --tables ROOT --store STORE --landing DIR --kind capacity|ratings
-    python -m wardstats report NAME --tables ROOT [--week YYYY-MM-DD] [--out PATH]
+    python -m wardstats report NAME --tables ROOT [--week YYYY-MM-DD] [--state XX] [--zip ZIP]
+                               [--emergency-only] [--scores N ...] [--out PATH]
 
-``report`` runs any job of ``wardstats.plans`` by name and writes its rows
+``load-csv`` takes the files as they were delivered; ratings files need the
+date of their snapshot. ``report`` runs any job of ``wardstats.plans`` by name and writes its rows
 as Parquet to ``--out`` (or shows the first rows). The session takes its
 master and settings from ``spark-submit``; a shared ``spark.checkpoint.dir``
 is needed by the iterative jobs and the store run.
@@ -17,6 +21,7 @@ import inspect
 
 from wardstats.plans import facilities, feeds, loads, ratings, reports, sites, store, trends
 from wardstats.session import build_session
+from wardstats.sources.landed import read_landed_files
 from wardstats.streaming.loader import run_feed_stream
 
 MODULES = (loads, reports, ratings, trends, facilities, feeds, sites)
@@ -33,6 +38,13 @@ def _job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wardstats")
     sub = parser.add_subparsers(dest="command", required=True)
+    init = sub.add_parser("init", help="create a store with empty tables")
+    init.add_argument("--store", required=True)
+    load_csv = sub.add_parser("load-csv", help="load delivered CSV files into a store")
+    load_csv.add_argument("--store", required=True)
+    load_csv.add_argument("--kind", choices=("capacity", "ratings"), required=True)
+    load_csv.add_argument("--date", help="date of the ratings")
+    load_csv.add_argument("paths", nargs="+")
     load = sub.add_parser("load", help="apply every delivered file not yet loaded to a store")
     load.add_argument("--tables", required=True)
     load.add_argument("--store", required=True)
@@ -47,11 +59,20 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("name")
     report.add_argument("--tables", required=True)
     report.add_argument("--week")
+    report.add_argument("--state")
+    report.add_argument("--zip", dest="zip_code")
+    report.add_argument("--emergency-only", action="store_true", default=None)
+    report.add_argument("--scores", type=int, nargs="*")
     report.add_argument("--out")
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command == "load":
+    if args.command == "init":
+        store.init_store(spark, args.store)
+    elif args.command == "load-csv":
+        files = read_landed_files(spark, args.paths, args.kind, args.date)
+        store.load_csv_files(spark, args.store, files).show(1000, truncate=False)
+    elif args.command == "load":
         if args.seed:
             store.seed_store(spark, args.tables, args.store)
         store.apply_feed_files(spark, args.tables, args.store).show(truncate=False)
@@ -59,9 +80,11 @@ def main(argv: list[str] | None = None) -> None:
         run_feed_stream(spark, args.tables, args.store, args.landing, args.kind, args.progress)
     else:
         fn = _job(args.name)
-        kwargs = {}
-        if args.week and "week" in inspect.signature(fn).parameters:
-            kwargs["week"] = args.week
+        options = ("week", "state", "zip_code", "emergency_only", "scores")
+        kwargs = {o: getattr(args, o) for o in options if getattr(args, o) is not None}
+        unknown = kwargs.keys() - inspect.signature(fn).parameters.keys()
+        if unknown:
+            parser.error(f"{args.name} takes no {', '.join(sorted(unknown))}")
         df = fn(spark, args.tables, **kwargs)
         if args.out:
             df.write.parquet(args.out)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wardstats.operators import clean, merge, validate
 from wardstats.schemas import MEASURES
+from wardstats.session import scratch_path
+from wardstats.sources.landed import feed_rows
 from wardstats.sources.tables import feed_manifest, read_table
 
 WEEKLY_KEYS = ("hospital_id", "collection_week")
@@ -215,15 +217,46 @@ def backfill_capacity_files(spark: SparkSession, root: str) -> DataFrame:
     return _weekly_after(Backlog(spark, root, per_week=True))
 
 
-def load_rating_files(spark: SparkSession, root: str) -> DataFrame:
-    """The rating history after loading every accepted ratings file in delivery order."""
-    b = Backlog(spark, root)
+def _ratings_after(b: Backlog) -> DataFrame:
     stored = b.table("quality_ratings")
     new = b.new_ratings(stored)
     old = stored.select(*RATING_KEYS, "quality_score", F.lit(None).cast("bigint").alias("file_id"))
     return old.unionByName(new.select(*RATING_KEYS, "quality_score", "file_id"))
 
 
+def load_rating_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rating history after loading every accepted ratings file in delivery order."""
+    return _ratings_after(Backlog(spark, root))
+
+
+def landed_feed(files: DataFrame, kind: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Feed table and manifest of landed CSV files of one kind, and the files that cannot be read.
+
+    The records are written to the session's checkpoint folder, so that the
+    passes of a load read columns and not the files' text.
+    """
+    spark, path = files.sparkSession, scratch_path(files.sparkSession, f"landed-{kind}")
+    rows = feed_rows(files, kind)
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    problems = rows.where("problem is not null").select("file_id", "problem")
+    manifest = files.where(F.col("feed_kind") == kind).drop("content").join(problems, "file_id", "left_anti")
+    table = {"capacity": "capacity_feed", "ratings": "rating_feed"}[kind]
+    return {"feed_files": manifest, table: rows.where("problem is null").drop("problem")}, problems
+
+
+def load_capacity_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly fact table after loading the capacity files of ``landed_files`` from their text."""
+    tables, _ = landed_feed(read_table(spark, root, "landed_files"), "capacity")
+    return _weekly_after(Backlog(spark, root, tables=tables))
+
+
+def load_ratings_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The rating history after loading the ratings files of ``landed_files`` from their text."""
+    tables, _ = landed_feed(read_table(spark, root, "landed_files"), "ratings")
+    return _ratings_after(Backlog(spark, root, tables=tables))
+
+
 def merge_facility_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The facility table after applying every accepted file of both feeds in delivery order."""
     b = Backlog(spark, root)

@@ -209,6 +209,12 @@ def facility_filter_options(spark: SparkSession, root: str) -> DataFrame:
     return states.unionByName(zips)
 
 
+def rating_filter_options(spark: SparkSession, root: str, week: str = DEFAULT_WEEK) -> DataFrame:
+    """Rating choices of the COVID trend up to ``week``, plus the 'Total' entry."""
+    scores = covid_by_rating_trend(spark, root, week).select(F.col("quality_score").alias("value"))
+    return with_all_member(scores, "value", "Total")
+
+
 def emergency_service_map(
     spark: SparkSession,
     root: str,

@@ -21,6 +21,9 @@ CAPACITY_HEADERS = (
     + tuple(h for h, _ in CAPACITY_FACILITY_COLUMNS)
     + (POINT_COLUMN,)
 )
+RATING_NEEDED_HEADERS = frozenset(
+    {"Facility ID", "Hospital Type", "Hospital Ownership", "Emergency Services", "Hospital overall rating"}
+)
 
 
 def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -72,8 +75,7 @@ def scan_ratings_csv(spark: SparkSession, files: Sequence[tuple[int, str]]) -> D
     for file_id, path in files:
         raw = _read_text_csv(spark, path)
         present = [(h, name) for h, name in RATING_HEADERS if h in raw.columns]
-        needed = {"Facility ID", "Hospital Type", "Hospital Ownership", "Emergency Services", "Hospital overall rating"}
-        missing = needed - {h for h, _ in present}
+        missing = RATING_NEEDED_HEADERS - {h for h, _ in present}
         if missing:
             raise ValueError(f"{path}: missing ratings headers {sorted(missing)}")
         cols = [F.col(f"`{h}`").alias(name) for h, name in present]
