@@ -1,9 +1,9 @@
 """Secrets in texts: by fixed patterns, and by a tagger trained on them.
 
-A linear-chain conditional random field tags the tokens around long mixed
-strings as begin (B), inside (I) or outside (O) of a secret, from their shape,
-the words beside them and features of the whole text. It learns from places
-that the patterns find and so also finds secrets that are written otherwise.
+A linear-chain conditional random field tags every token of a text as begin
+(B), inside (I) or outside (O) of a secret, from its shape, the words beside it
+and features of the whole text. It learns from places that the patterns find
+and so also finds secrets that are written otherwise.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstats.llm.corpus import read_documents, slices, text_or_empty
+from wardstats.llm.corpus import keep_table, read_documents, slices, text_or_empty
 
 #: Patterns by kind, in report order: pattern, group with the secret, its least length.
 PATTERNS = {
@@ -27,16 +27,21 @@ PATTERNS = {
 TAGGED = "tagged"
 KINDS = [*PATTERNS, TAGGED]
 
-#: Strings that the tagger looks at, if they mix letters and digits; no other token may begin a secret.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-#: Characters of context on each side.
-BEFORE, AFTER = 40, 20
-#: Texts that training examples are gathered from, and examples used, at most.
+CHARACTER_KINDS = {i: "0" if chr(i).isdigit() else "A" if chr(i).isupper() else "a" for i in range(128) if chr(i).isalnum()}
+RUN = re.compile(r"(.)\1+")
+#: Where a word may stand to tell of a secret; each has its own features.
+WORD_PLACES = [zlib.crc32(p) for p in (b"own", b"before", b"second before", b"after", b"near")]
+#: Tokens around a secret in a training example, and in an example without one.
+BEFORE, AFTER, PLAIN = 20, 10, 40
+#: Texts that training examples are gathered from; examples used with a secret and without one, at most.
 SAMPLE_TEXTS, EXAMPLES = 5_000, 600
 FEATURES, EPOCHS, RATE = 1 << 14, 6, 0.3
 OUT, BEGIN, INSIDE = range(3)
+BARRED = -1e4
 MASK = "[secret]"
+#: Different tokens that a worker remembers before it starts afresh.
+KNOWN_TOKENS = 1 << 18
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -44,40 +49,59 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return [(m.start(), m.end(), kind) for kind, (pattern, group, least) in PATTERNS.items() for m in pattern.finditer(text) if len(m[group]) >= least]
 
 
-def _mixed(s: str) -> bool:
-    return not s.isalpha() and any(c.isdigit() for c in s) and any(c.isalpha() for c in s)
-
+def _shape(token: str) -> str:
+    """The kinds of a token's characters, with runs of one kind cut short."""
+    return RUN.sub(r"\1+", token[:40].translate(CHARACTER_KINDS))[:8]
 
-def contexts(text: str) -> list[list[tuple[int, int]]]:
-    """Token spans around the strings that could be secrets; contexts that meet are one."""
-    found: list[list[int]] = []
-    for m in CANDIDATE.finditer(text):
-        if _mixed(m[0]):
-            low, high = max(0, m.start() - BEFORE), m.end() + AFTER
-            if found and low < found[-1][1]:
-                found[-1][1] = high
-            else:
-                found.append([low, high])
-    return [[t.span() for t in TOKEN.finditer(text, low, high)] for low, high in found]
 
+def _number(name: str, kind: int = 0) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace"), kind) % FEATURES
 
-def _shape(token: str) -> str:
-    kinds = "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
-    return re.sub(r"(.)\1+", r"\1+", kinds)[:8]
 
+class _Tokens(dict):
+    """The number of each token met, and what the features need to know of it."""
 
-def features(text: str, spans: list[tuple[int, int]]) -> list[list[int]]:
-    """Numbers of the features that hold at each token."""
-    tokens = [text[a:b] for a, b in spans]
-    words = ["<start>", "<start>", *(t.lower() if len(t) < 12 and not _mixed(t) else f"<{_shape(t)}>" for t in tokens), "<end>"]
-    digits = sum(c.isdigit() for t in tokens for c in t) * 4 // max(1, sum(map(len, tokens)))
-    whole = f"{digits} {min(3, len(text) // 2000)}"
-    rows = []
-    for i, t in enumerate(tokens):
-        size = f"{min(len(t), 40) // 6}"
-        names = (f"shape {_shape(t)}", f"size {size} {_mixed(t)}", f"before {words[i + 1]}", f"second before {words[i]}", f"after {words[i + 3]}", f"text {whole} {_mixed(t)}", "any")
-        rows.append([zlib.crc32(n.encode()) % FEATURES for n in names])
-    return rows
+    def __init__(self):
+        self.start()
+
+    def start(self) -> None:
+        self.clear()
+        self.table = np.zeros((1 << 12, 8), np.int32)
+        for edge in ("<start>", "<end>"):
+            self._add(edge, edge, "", False)
+
+    def _add(self, token: str, word: str, shape: str, mixed: bool) -> int:
+        at = len(self)
+        if at == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[at] = (_number(f"shape {shape}"), _number(f"size {min(len(token), 40) // 4} {mixed}"), *(_number(word, p) for p in WORD_PLACES), 2 * token.isalnum() + mixed)
+        self[token] = at
+        return at
+
+    def __missing__(self, token: str) -> int:
+        shape, mixed = _shape(token), token.isalnum() and not token.isalpha() and not token.isdigit()
+        return self._add(token, f"<{shape}>" if mixed or len(token) >= 12 else token.lower(), shape, mixed)
+
+
+_tokens = _Tokens()
+
+
+def features(text: str) -> np.ndarray:
+    """Numbers of the features that hold at each token (row)."""
+    if len(_tokens) > KNOWN_TOKENS:
+        _tokens.start()
+    found = TOKEN.findall(text)
+    at = np.array([0, 0, *map(_tokens.__getitem__, found), 1])
+    table = _tokens.table
+    kinds = table[at, 7]
+    # The last two words before each token, whatever signs are between.
+    words = np.append([0, 0], np.flatnonzero(kinds >= 2))
+    nth = np.cumsum(kinds >= 2)[1:-2]
+    near = [at[words[nth + k]] for k in (1, 0)]
+    digits = sum(map(text.count, "0123456789")) * 4 // max(1, len(text))
+    whole = np.array([_number(f"text {digits} {min(3, len(text) // 2000)} {mixed}") for mixed in (False, True)], np.int32)
+    own, before, second, after = at[2:-1], at[1:-2], at[:-3], at[3:]
+    return np.stack([table[own, 0], table[own, 1], table[own, 2], table[before, 3], table[second, 4], table[after, 5], table[near[0], 6], table[near[1], 6], whole[kinds[2:-1] % 2]], axis=1)
 
 
 class SecretTagger:
@@ -86,21 +110,20 @@ class SecretTagger:
     def __init__(self):
         self.weights = np.zeros((FEATURES, 3))
         self.steps = np.zeros((3, 3))
-        self.steps[OUT, INSIDE] = -1e4  # a secret begins with B
+        self.steps[OUT, INSIDE] = BARRED  # a secret begins with B
 
-    def _scores(self, rows: list[list[int]], may_begin: np.ndarray) -> np.ndarray:
-        scores = self.weights[np.array(rows)].sum(1)
-        scores[~may_begin, BEGIN] = -1e4
-        scores[0, INSIDE] = -1e4
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        scores = sum(self.weights[column] for column in rows.T)
+        scores[0, INSIDE] = BARRED
         return scores
 
-    def fit(self, examples: list[tuple[list[list[int]], np.ndarray, np.ndarray]]) -> SecretTagger:
+    def fit(self, examples: list[tuple[np.ndarray, np.ndarray]]) -> SecretTagger:
         """Gradient ascent on the likelihood of the examples' tags, one example at a time."""
         order = np.random.default_rng(0)
         for epoch in range(EPOCHS):
             for i in order.permutation(len(examples)):
-                rows, may_begin, tags = examples[i]
-                scores, n = self._scores(rows, may_begin), len(tags)
+                rows, tags = examples[i]
+                scores, n = self._scores(rows), len(tags)
                 forward, backward = scores.copy(), np.zeros((n, 3))
                 for t in range(1, n):
                     forward[t] += np.logaddexp.reduce(forward[t - 1][:, None] + self.steps, axis=0)
@@ -108,68 +131,103 @@ class SecretTagger:
                     backward[t] = np.logaddexp.reduce(self.steps + scores[t + 1] + backward[t + 1], axis=1)
                 total, rate = np.logaddexp.reduce(forward[-1]), RATE / (1 + epoch)
                 wrong = np.eye(3)[tags] - np.exp(forward + backward - total)
-                np.add.at(self.weights, np.array(rows), rate / len(rows[0]) * wrong[:, None, :])
+                np.add.at(self.weights, rows, rate / rows.shape[1] * wrong[:, None, :])
                 pairs = np.exp(forward[:-1, :, None] + self.steps + (scores + backward)[1:, None, :] - total).sum(0)
                 seen = np.zeros((3, 3))
                 np.add.at(seen, (tags[:-1], tags[1:]), 1)
-                self.steps += 0.1 * rate * np.where(self.steps > -1e3, seen - pairs, 0)
+                self.steps += 0.1 * rate * np.where(self.steps > BARRED / 10, seen - pairs, 0)
         return self
 
-    def tags(self, rows: list[list[int]], may_begin: np.ndarray) -> list[int]:
-        """The likeliest tags, by Viterbi's algorithm."""
-        scores = self._scores(rows, may_begin)
-        best, came = scores[0], []
-        for row in scores[1:]:
-            options = best[:, None] + self.steps
-            came.append(options.argmax(0))
-            best = options.max(0) + row
-        path = [int(best.argmax())]
-        for step in reversed(came):
-            path.append(int(step[path[-1]]))
-        return path[::-1]
+    def _surely_out(self, scores: np.ndarray) -> np.ndarray:
+        """Tokens that the likeliest tags leave out, whatever their neighbours' tags.
+
+        Any tags with B or I at such a token get likelier with O there, and
+        with B in place of an I that follows.
+        """
+        steps, sure = self.steps, np.ones(len(scores), bool)
+        follows = np.append(scores[1:, BEGIN] - scores[1:, INSIDE], 0)
+        for tag, befores in ((BEGIN, [OUT, BEGIN, INSIDE]), (INSIDE, [BEGIN, INSIDE])):
+            before = min(0, (steps[befores, OUT] - steps[befores, tag]).min())
+            other = min(0, (steps[OUT, :INSIDE] - steps[tag, :INSIDE]).min())
+            inside = steps[OUT, BEGIN] - steps[tag, INSIDE] + min(0, (steps[BEGIN] - steps[INSIDE]).min())
+            sure &= scores[:, OUT] - scores[:, tag] + before + np.minimum(other, inside + follows) > 0
+        return sure
+
+    def tags(self, rows: np.ndarray) -> np.ndarray:
+        """The likeliest tags, by Viterbi's algorithm on the runs between tokens that are surely out."""
+        found = np.zeros(len(rows), np.int64)
+        if not len(rows):
+            return found
+        scores = self._scores(rows)
+        edges = np.flatnonzero(np.diff(np.concatenate([[True], self._surely_out(scores), [True]]).astype(np.int8)))
+        (oo, ob, _), (bo, bb, bi), (io, ib, ii) = self.steps.tolist()
+        for low, high in edges.reshape(-1, 2).tolist():
+            own = scores[low:high].tolist()
+            o, b, i = own[0]
+            if low:
+                o, b, i = o + oo, b + ob, i + BARRED
+            came = []
+            for so, sb, si in own[1:]:
+                to_o, to_b, to_i = max((o + oo, 0), (b + bo, -1), (i + io, -2)), max((o + ob, 0), (b + bb, -1), (i + ib, -2)), max((o + BARRED, 0), (b + bi, -1), (i + ii, -2))
+                came.append((-to_o[1], -to_b[1], -to_i[1]))
+                o, b, i = to_o[0] + so, to_b[0] + sb, to_i[0] + si
+            if high < len(rows):
+                o, b, i = o + oo, b + bo, i + io
+            path = [-max((o, 0), (b, -1), (i, -2))[1]]
+            for step in reversed(came):
+                path.append(step[path[-1]])
+            found[low:high] = path[::-1]
+        return found
 
     def spans(self, text: str) -> list[tuple[int, int, str]]:
+        tags = self.tags(features(text))
+        if not tags.any():
+            return []
         found = []
-        for spans in contexts(text):
-            for tag, (start, end) in zip(self.tags(features(text, spans), may_begin(text, spans)), spans):
-                if tag == BEGIN:
-                    found.append([start, end])
-                elif tag == INSIDE:
-                    found[-1][1] = end
+        for tag, token in zip(tags.tolist(), TOKEN.finditer(text)):
+            if tag == BEGIN:
+                found.append([token.start(), token.end()])
+            elif tag == INSIDE:
+                found[-1][1] = token.end()
         return [(a, b, TAGGED) for a, b in found]
 
 
-def may_begin(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    return np.array([b - a >= 8 and _mixed(text[a:b]) for a, b in spans])
-
-
-def examples_of(text: str) -> list[tuple[list[list[int]], list[bool], list[int]]]:
-    """Training examples: each context with the tags that the patterns give it."""
+def examples_of(text: str) -> list[tuple[np.ndarray, list[int]]]:
+    """Training examples: the tokens around each secret that a pattern finds, and a part of the text without any."""
     values = [m.span(group) for pattern, group, least in PATTERNS.values() for m in pattern.finditer(text) if len(m[group]) >= least]
-    found = []
-    for spans in contexts(text):
-        begins, tags, of = may_begin(text, spans), [], None
-        for (a, b), able in zip(spans, begins):
-            inside = next((v for v in values if v[0] <= a and b <= v[1]), None)
-            tags.append(INSIDE if inside and of else BEGIN if inside and able else OUT)
-            of = inside if tags[-1] != OUT else None
-        found.append((features(text, spans), begins.tolist(), tags))
-    return found
+    rows, of = features(text), None
+    tags = [] if values else [OUT] * len(rows)
+    for token in TOKEN.finditer(text) if values else ():
+        inside = next((v for v in values if v[0] <= token.start() and token.end() <= v[1]), None)
+        tags.append(OUT if inside is None else INSIDE if inside == of else BEGIN)
+        of = inside
+    cuts: list[list[int]] = []
+    for i in np.flatnonzero(tags).tolist():
+        if cuts and i - BEFORE <= cuts[-1][1]:
+            cuts[-1][1] = i + 1 + AFTER
+        else:
+            cuts.append([max(0, i - BEFORE), i + 1 + AFTER])
+    plain = zlib.crc32(text.encode()) % max(1, len(tags) - PLAIN)
+    if tags and not any(tags[plain : plain + PLAIN]):
+        cuts.append([plain, plain + PLAIN])
+    # A cut must not begin inside a secret.
+    return [(rows[a:b], tags[a:b]) for a, b in cuts if tags[a] != INSIDE]
 
 
 def train_tagger(docs: DataFrame, texts: int = SAMPLE_TEXTS, examples: int = EXAMPLES) -> SecretTagger:
-    """Train on contexts from about ``texts`` documents, picked by a hash of their text."""
+    """Train on parts of about ``texts`` documents, picked by a hash of their text."""
 
     def gather(batches):
         for batch in slices(batches):
             found = [x for t in batch.column("text").to_pylist() for x in examples_of(t)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.list_(pa.list_(pa.int64())), pa.list_(pa.bool_()), pa.list_(pa.int64())))], ["rows", "begins", "tags"])
+            yield pa.RecordBatch.from_arrays([pa.array([r.tolist() for r, _ in found], pa.list_(pa.list_(pa.int64()))), pa.array([t for _, t in found], pa.list_(pa.int64()))], ["rows", "tags"])
 
     share = max(1, docs.count() // texts)
     picked = docs.where("text is not null").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).select("text")
-    found = picked.mapInArrow(gather, "rows array<array<long>>, begins array<boolean>, tags array<long>").distinct()
-    rows = found.orderBy(F.xxhash64("rows"), "tags").limit(examples).collect()
-    return SecretTagger().fit([(r.rows, np.array(r.begins), np.array(r.tags)) for r in rows])
+    found = picked.mapInArrow(gather, "rows array<array<long>>, tags array<long>").distinct()
+    found = keep_table(found.withColumn("plain", F.array_max("tags") == OUT), "secret-examples")
+    first = lambda plain: found.where(F.col("plain") == plain).orderBy(F.xxhash64("rows"), "tags").limit(examples)
+    return SecretTagger().fit([(np.array(r.rows), np.array(r.tags)) for r in first(False).union(first(True)).collect()])
 
 
 def secret_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
