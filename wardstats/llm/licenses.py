@@ -105,16 +105,13 @@ def scan_text(text: str) -> tuple:
     words = text.encode().translate(WORD_BYTES).split()
     # Phrases are ASCII, so the bytes can be read as characters one by one.
     line = f" {b' '.join(words).decode('latin-1')} "
-    places, base, labels, grants, sure, permissive = [], set(), set(), [], 0.0, None
+    places, base, labels, grants, sure, tagged = [], set(), set(), [], 0.0, False
     for end, (kind, label, length) in phrase_finder().iter(line):
         start = end - length + 1
         if kind == "grant":
             grants.append(end)
         elif kind == "tag":
-            for expression in TAG.findall(text):
-                found, permissive = evaluate(expression)
-                labels |= found
-                sure = max(sure, TAGGED if found else 0)
+            tagged = True
         else:
             if kind == "named":
                 places.append(line.count(" ", 0, start))
@@ -123,6 +120,11 @@ def scan_text(text: str) -> tuple:
             # A grant may have up to two words, as in "the GNU", before the notice.
             granted = any(line.count(" ", g, start) <= 2 for g in grants[-1:])
             sure = max(sure, GRANTED if granted else MENTIONED)
+    # All tags hold for the text, so all well-formed ones must be permissive.
+    expressions = [e for e in map(evaluate, TAG.findall(text)) if e[0]] if tagged else []
+    labels = labels.union(*(found for found, _ in expressions))
+    sure = max(sure, TAGGED if expressions else 0.0)
+    permissive = all(free for _, free in expressions) if expressions else None
     return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(labels)), sure, permissive
 
 
@@ -135,8 +137,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Takes doc_id and text; returns the number of words, the number of places
     that name a licence and the first and last of them, the labels those give,
     all labels found, how sure the scan is that the text is licensed, and what
-    a tag's expression says about permissive use (NULL without a tag). A NULL
-    text is empty; rows with a NULL or repeated doc_id stay.
+    the tags' expressions together say about permissive use (NULL without a
+    well-formed one). A NULL text is empty; rows with a NULL or repeated doc_id stay.
     """
     kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), pa.bool_()]
     names = [c.split()[0] for c in COLUMNS.split(", ")]
