@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import TEXTS
+from wardstats.llm import packing
 from wardstats.llm.corpus import tokenizer_path
 from wardstats.llm.packing import RoundRobin, build_windows, pack_documents
 from wardstats.llm.token_counts import count_tokens
@@ -65,6 +66,22 @@ def test_packing_keeps_every_id_in_full_windows(spark, odd_documents, no_documen
     assert pack_documents(no_documents, path, 2).count() == 0
 
 
+def test_small_sources_are_mixed_and_keep_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    monkeypatch.setattr(packing, "ORDERED_TOKENS", 500)
+    rows = [(i, "one two three four", s) for i, s in enumerate(["large"] * 400 + ["a", "b", "c", "named"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, tokenizer_path("word_bpe_49k.json"), 2, weights={"named": 0.5}, window=100, quantum=10).collect()
+    places, total = defaultdict(list), sum(r.length for r in pieces)
+    for r in pieces:
+        places[rows[r.doc_id][2]].append((r.sequence_id * 100 + r.offset) / total)
+    assert sorted(r.sequence_id * 100 + r.offset for r in pieces) == [0, *np.cumsum([r.length for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset))])[:-1]]
+    # Shares of 0.5, 0.5, and 0.125 for each of the others: the named source is used up first, the others last to the end.
+    assert max(places["named"]) < 0.35
+    for source in "abc":
+        assert min(places[source]) < 0.05 and max(places[source]) > 0.9
+
+
 def test_windows_hold_the_target_mixture():
     turns = RoundRobin([60_000, 30_000, 10_000], [0.6, 0.3, 0.1], window=1000, quantum=50)
     served = np.diff(turns.served(np.arange(90)), axis=0)

@@ -25,8 +25,11 @@ from wardstats.llm.encoding import ENCODED_ROWS, append_id, text_encoder
 WINDOW_TOKENS = 4096
 #: Tokens that a queue serves at once: a document's pieces are about this long.
 QUANTUM = 256
-#: Sources with a queue of their own, by size; all others share one more queue.
+#: Sources without a given weight that have a queue of their own, by size; all others share one more queue.
 OWN_QUEUES = 255
+SHARED = -1
+#: Tokens of the shared queue that are put in order together, about.
+ORDERED_TOKENS = 4_000_000
 
 
 class RoundRobin:
@@ -92,12 +95,30 @@ def encode_queues(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFram
     return texts.mapInArrow(encode, "part long, source string, part_start long, doc_id long, doc_tokens long, ids binary")
 
 
+def mix_sources(docs: DataFrame, tokens: int) -> DataFrame:
+    """Positions in the shared queue, with every source spread evenly over it.
+
+    Documents stand in order of their relative position in their source, so any
+    stretch of the queue has each source at its share. A source's hash moves
+    its documents by a part of their length: else all sources of one document
+    would fall on one place.
+    """
+    moved = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    placed = docs.withColumn("at", (F.col("position") + moved * F.col("doc_tokens")) / F.col("source_size"))
+    placed = placed.withColumn("stretch", F.floor(F.col("at") * (1 + tokens // ORDERED_TOKENS)))
+    sizes = placed.groupBy("stretch").agg(F.sum("doc_tokens").alias("size"))
+    starts = sizes.select("stretch", (F.sum("size").over(Window.orderBy("stretch")) - F.col("size")).alias("stretch_start"))
+    before = F.sum("doc_tokens").over(Window.partitionBy("stretch").orderBy("at", "source", "position").rowsBetween(Window.unboundedPreceding, 0)) - F.col("doc_tokens")
+    return placed.withColumn("before", before).join(F.broadcast(starts), "stretch").withColumn("position", F.col("stretch_start") + F.col("before")).select(docs.columns)
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, weights: dict[str, float] | None = None, window: int = WINDOW_TOKENS, quantum: int = QUANTUM) -> DataFrame:
     """Pack every document's ids, ``end_id`` after each, into windows.
 
     ``weights`` has the target token share of sources; without it each source
     gets its share of the corpus, so all run dry together. Sources that it
-    does not name get their share of the corpus too. Returns a row per piece:
+    does not name get their share of the corpus too; the smaller ones of them
+    share a queue in which they are mixed evenly. Returns a row per piece:
     doc_id, start (in the document), length, ids (little-endian unsigned 32-bit
     integers), doc_tokens, sequence_id and offset (in the window). Every window
     but the last is full. A NULL text has the end id alone; a NULL source is a
@@ -106,14 +127,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, weights: d
     spark = docs.sparkSession
     encoded = keep_table(encode_queues(docs, tokenizer_file, end_id), "queues")
     sizes = encoded.groupBy("part", "source").agg(F.sum("doc_tokens").alias("size"))
-    largest = sizes.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "source").limit(OWN_QUEUES).collect()
-    own = spark.createDataFrame([(r.source, i) for i, r in enumerate(largest)], "source string, queue int")
-    queued = sizes.join(F.broadcast(own), "source", "left").fillna(OWN_QUEUES, "queue")
-    before = F.sum("size").over(Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = queued.select("part", "source", "queue", F.coalesce(before, F.lit(0)).alias("queue_start"))
-
-    totals = {r.queue: r.size for r in queued.groupBy("queue").agg(F.sum("size").alias("size")).collect()}
-    names = dict(enumerate(r.source for r in largest))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    given = spark.createDataFrame([(s,) for s in weights or {}], "source string")
+    largest = sources.join(F.broadcast(given), "source", "left_anti").orderBy(F.desc("source_size"), "source").limit(OWN_QUEUES)
+    names = dict(enumerate(r.source for r in largest.union(sources.join(F.broadcast(given), "source", "left_semi")).collect()))
+    own = spark.createDataFrame([(s, i) for i, s in names.items()], "source string, queue int")
+    queued = sources.join(F.broadcast(own), "source", "left").fillna(SHARED, "queue")
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.withColumn("source_start", F.coalesce(before, F.lit(0))).join(queued, "source").drop("size")
+
+    totals = {r.queue: r.size for r in queued.groupBy("queue").agg(F.sum("source_size").alias("size")).collect()}
     queues = sorted(totals)
     corpus = sum(totals.values())
     shares = [(weights or {}).get(names.get(q), totals[q] / corpus) for q in queues]
@@ -156,8 +179,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, weights: d
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
 
-    placed = encoded.join(offsets, ["part", "source"]).select("queue", (F.col("queue_start") + F.col("part_start")).alias("position"), "doc_id", "doc_tokens", "ids")
-    return placed.mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    placed = encoded.join(offsets, ["part", "source"]).withColumn("position", F.col("source_start") + F.col("part_start"))
+    if SHARED in totals:
+        placed = placed.where(F.col("queue") != SHARED).union(mix_sources(placed.where(F.col("queue") == SHARED), totals[SHARED]))
+    return placed.select("queue", "position", "doc_id", "doc_tokens", "ids").mapInArrow(cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def build_windows(pieces: DataFrame) -> DataFrame:
