@@ -18,8 +18,10 @@ from wardstats.sources.tables import read_table
 
 #: Blocked and allowed parts of the web: host (with its subdomains), then path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Share of a host's rank that it passes on, and rounds: what is left after them is under 2 %.
-DAMPING, ROUNDS = 0.6, 8
+#: Share of a host's rank that it passes on, and the relative change of any host's rank in a round at which ranks are settled.
+DAMPING, TOLERANCE = 0.6, 1e-4
+#: Rounds between two looks at the change.
+ROUNDS = 4
 #: A host is blocked when distrust makes up more than this of its rank.
 DISTRUST_SHARE = 0.5
 
@@ -54,22 +56,28 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return pairs.where("src <> dst and src <> '' and dst <> ''").distinct()
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust of every host that either reaches.
 
     ``edges`` has src and dst, ``seeds`` host, kind (allow or block) and weight.
+    Ranks are passed on until no new host is reached and none changes by more
+    than ``tolerance`` of its rank.
     """
     ways = edges.select(F.lit("allow").alias("kind"), "src", "dst").union(edges.select(F.lit("block"), "dst", "src"))
     degree = ways.groupBy("kind", "src").agg(F.count("*").alias("degree"))
     ways = keep_table(ways.join(degree, ["kind", "src"]), "host-edges")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = keep_table(seeds.join(total, "kind").select("kind", "host", ((1 - damping) * F.col("weight") / F.col("total")).alias("rank")), "host-seeds")
-    rank = start
-    for i in range(rounds):
-        passed = ways.join(rank, (ways.kind == rank.kind) & (ways.src == rank.host)).select(ways.kind, F.col("dst").alias("host"), (damping * F.col("rank") / F.col("degree")).alias("rank"))
-        rank = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 3:
-            rank = keep_table(rank, "host-ranks")
+    # Each round's ranks and those of the round before take the same steps, so the change needs no join.
+    seeded = start.withColumn("earlier", F.col("rank"))
+    rank, settled = start.withColumn("earlier", F.lit(0.0)), False
+    while not settled:
+        for _ in range(ROUNDS):
+            share = [(damping * F.col(c) / F.col("degree")).alias(c) for c in ("rank", "earlier")]
+            passed = ways.join(rank, (ways.kind == rank.kind) & (ways.src == rank.host)).select(ways.kind, F.col("dst").alias("host"), *share)
+            rank = seeded.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("earlier").alias("earlier"))
+        rank = keep_table(rank, "host-ranks")
+        settled = rank.where(F.col("rank") - F.col("earlier") > tolerance * F.col("rank")).isEmpty()
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
     return rank.groupBy("host").agg(of("allow").alias("trust"), of("block").alias("distrust"))
 
