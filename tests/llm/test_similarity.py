@@ -108,6 +108,15 @@ def test_differing_branches_show_the_edit(spark):
     assert frame.select(differing_sections(x, y).alias("d")).first().d == [1]
 
 
+def test_edited_leaks_are_found(spark):
+    rng = random.Random(8)
+    items = [[f"{rng.choice('abcdefgh')}{rng.randrange(10**6)}" for _ in range(50)] for _ in range(1000)]
+    # One word changed: 41 of 51 different runs of five words are in both.
+    docs = spark.createDataFrame([(i, " ".join([*x[:25], "other", *x[26:]])) for i, x in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(i, i) for i in range(len(items))}
+
+
 def test_leaks_are_found_and_clean_documents_kept(spark, no_documents):
     rng = random.Random(2)
     words = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(10_000)}" for _ in range(n)]

@@ -18,9 +18,10 @@ from wardstats.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Bits in which fingerprints may differ: blocks * 2 - 1. Windows at the least similarity differ in 10 bits on average.
-BLOCKS = 8
-BLOCK_BITS = 64 // BLOCKS
+#: Bits in which fingerprints may differ: blocks * 2 - 1. Windows at the least similarity differ in 10 bits on average, and hardly ever in over 20.
+BLOCKS = 11
+#: First bit of each block, and the end of the last.
+BLOCK_CUTS = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
 RADIUS = 2 * BLOCKS - 1
 #: Shingles of the benchmark that are broadcast at most (about 30 bytes each); more are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
@@ -51,9 +52,12 @@ def weighted_similarity(a: str, b: str) -> Column:
 
 def block_keys(fingerprint: str, neighbours: bool) -> Column:
     """The fingerprint's blocks, each with its number; with one-bit neighbours if asked for."""
-    flips = ["0", *(str(1 << i) for i in range(BLOCK_BITS))] if neighbours else ["0"]
-    block = f"((shiftrightunsigned({fingerprint}, {BLOCK_BITS} * i) & {(1 << BLOCK_BITS) - 1}L) ^ f)"
-    return F.expr(f"flatten(transform(sequence(0, {BLOCKS - 1}), i -> transform(array({', '.join(flips)}), f -> {block} * {BLOCKS} + i)))")
+    keys = []
+    for i, (low, high) in enumerate(zip(BLOCK_CUTS, BLOCK_CUTS[1:])):
+        block = f"(shiftrightunsigned({fingerprint}, {low}) & {(1 << high - low) - 1}L)"
+        flips = [0, *(1 << b for b in range(high - low))] if neighbours else [0]
+        keys += [f"({block} ^ {f}L) * {BLOCKS} + {i}" for f in flips]
+    return F.expr(f"array({', '.join(keys)})")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
