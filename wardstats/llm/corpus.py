@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardstats.session import scratch_path
 from wardstats.sources.tables import read_table
 
-#: Rows that a task handles at once, so that memory does not grow with the partition.
-SLICE_ROWS = 256
+#: Rows and bytes that a task handles at once, so that memory does not grow with the partition.
+SLICE_ROWS, SLICE_BYTES = 256, 16 << 20
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,12 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut into pieces of at most ``rows`` rows."""
+    """Arrow batches cut into pieces of at most ``rows`` rows, and fewer if they are long."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        at = 0
+        while at < batch.num_rows:
+            part = batch.slice(at, rows)
+            while part.num_rows > 1 and part.nbytes > SLICE_BYTES:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            at += part.num_rows
