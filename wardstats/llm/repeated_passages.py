@@ -32,7 +32,7 @@ LENGTH = 50
 #: Bytes of the strings that samples are chosen by.
 SAMPLE = 12
 #: Text that a task cuts into pieces at once, and text whose suffixes share a bucket.
-SLICE_BYTES, BUCKET_BYTES = 8 << 20, 8 << 20
+SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 
 #: Odd 64-bit constants of the hashes.
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
@@ -99,11 +99,13 @@ def _pack(ids: list, keys: list, pieces: np.ndarray, text: np.ndarray, settled:
     """One task's share of a bucket: its documents, pieces and their text, and spans that are already known."""
     docs = np.unique(np.concatenate([pieces["doc"], settled["doc"]]))
     renumbered = [np.searchsorted(docs, p["doc"]) for p in (pieces, settled)]
-    columns = [np.array([ids[d] for d in docs.tolist()], "<i8"), np.array([keys[d] for d in docs.tolist()], "<i8")]
+    columns = [np.array([ids[d] for d in docs.tolist()], "<i8"), np.array([keys[d] for d in docs.tolist()], "<u4")]
     for part, doc in zip((pieces, settled), renumbered):
-        columns += [doc.astype("<u4"), part["start"].astype("<u8"), part["suffixes"], part["sample"]]
+        # Differences of rising numbers are small and compress well.
+        steps = [np.diff(x, prepend=x.dtype.type(0)) for x in (doc.astype("<u4"), part["start"])]
+        columns += [*steps, part["suffixes"], part["sample"]]
     sizes = np.array([len(docs), len(pieces), len(settled)], "<u4")
-    return zstandard.ZstdCompressor(level=3).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns), text.tobytes()]))
+    return zstandard.ZstdCompressor(level=6).compress(b"".join([sizes.tobytes(), *(c.tobytes() for c in columns), text.tobytes()]))
 
 
 def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -111,14 +113,14 @@ def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     docs, *counts = np.frombuffer(raw, "<u4", 3).tolist()
     at = 12
     found = []
-    for kind, n in [("<i8", docs), ("<i8", docs)] + [(k, n) for n in counts for k in ("<u4", "<u8", "u1", "u1")]:
+    for kind, n in [("<i8", docs), ("<u4", docs)] + [(k, n) for n in counts for k in ("<u4", "<u8", "u1", "u1")]:
         found.append(np.frombuffer(raw, kind, n, at))
         at += found[-1].nbytes
     parts = []
     for columns, n in ((found[2:6], counts[0]), (found[6:], counts[1])):
         part = np.empty(n, PIECE)
         for name, column in zip(PIECE.names, columns):
-            part[name] = column
+            part[name] = np.cumsum(column, dtype=column.dtype) if name in ("doc", "start") else column
         parts.append(part)
     return found[0], found[1], *parts, np.frombuffer(raw, np.uint8, offset=at)
 
@@ -247,7 +249,7 @@ def find_repeats(shares: DataFrame, length: int = LENGTH) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         shares = [_unpack(b) for b in table.column("share").to_pylist()]
         first = np.cumsum([0, *(len(s[0]) for s in shares)])
-        ids, keys = (np.concatenate([s[i] for s in shares]) for i in (0, 1))
+        ids, keys = (np.concatenate([s[i] for s in shares]).astype(np.int64) for i in (0, 1))
         pieces, settled = (np.concatenate([s[i] for s in shares]) for i in (2, 3))
         for part, i in ((pieces, 2), (settled, 3)):
             part["doc"] += np.repeat(first[:-1], [len(s[i]) for s in shares]).astype(np.uint32)
@@ -292,7 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = find_repeats(shares, length).groupBy("doc_id", "key").agg(F.collect_list("spans").alias("packed"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor()
+        packer = zstandard.ZstdCompressor(level=6)
         for batch in batches:
             texts = [packer.compress(t.as_py()) for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array(texts, pa.binary())], ["doc_id", "key", "text"])
