@@ -37,7 +37,8 @@ SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 #: Odd 64-bit constants of the hashes.
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
 PIECE = np.dtype([("doc", "<u4"), ("start", "<u8"), ("suffixes", "u1"), ("sample", "u1")])
-SPAN = np.dtype([("start", "<u8"), ("end", "<u8")])
+#: A span's start and length in one number.
+LENGTH_BITS = 16
 
 
 @lru_cache(maxsize=2)
@@ -191,7 +192,13 @@ def _sorted_ties(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    return rank, np.append(0, common)
+    return rank, np.append(0, common)[: len(order)]
+
+
+def _longest_ties(rows: np.ndarray) -> np.ndarray:
+    """How many first bytes each row has in common with any other."""
+    rank, common = _sorted_ties(rows)
+    return np.maximum(common, np.append(common[1:], 0))[rank]
 
 
 def repeated_suffixes(pieces: np.ndarray, text: np.ndarray, doc_rank: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -215,11 +222,19 @@ def repeated_suffixes(pieces: np.ndarray, text: np.ndarray, doc_rank: np.ndarray
     kept = kept[np.argsort(doc_rank[kept], kind="stable")]
     if not len(kept):
         return found
-    at, before, suffixes, doc_rank = at[kept], before[kept], pieces["suffixes"][kept].astype(np.int64), doc_rank[kept]
     places = np.arange(length)
-    after = np.where(places < (starts[kept] + sizes[kept] - at)[:, None], padded[at[:, None] + places], 0).astype(np.uint8)
+    after = np.where(places < (starts[kept] + sizes[kept] - at[kept])[:, None], padded[at[kept][:, None] + places], 0).astype(np.uint8)
+    # The longest ties on both sides of a sample have to add up to a whole string.
+    longest_after = _longest_ties(after)
+    far = longest_after + before[kept] >= length
+    kept, after, longest_after = kept[far], after[far], longest_after[far]
     places = np.arange(1, length - SAMPLE + 1)
-    ahead = np.where(places <= before[:, None], padded[np.maximum(at[:, None] - places, 0)], 0).astype(np.uint8)
+    ahead = np.where(places <= before[kept][:, None], padded[np.maximum(at[kept][:, None] - places, 0)], 0).astype(np.uint8)
+    far = longest_after + _longest_ties(ahead) >= length
+    kept, after, ahead = kept[far], after[far], ahead[far]
+    if not len(kept):
+        return found
+    before, suffixes, doc_rank = before[kept], pieces["suffixes"][kept].astype(np.int64), doc_rank[kept]
     (rank_after, tie_after), (rank_ahead, tie_ahead) = _sorted_ties(after), _sorted_ties(ahead)
     for distance in range(length - SAMPLE + 1):
         # Suffixes that begin so many bytes before their sample.
@@ -235,16 +250,14 @@ def repeated_suffixes(pieces: np.ndarray, text: np.ndarray, doc_rank: np.ndarray
 
 
 def _spans(found: np.ndarray, pieces: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Piece and span of each run of repeated suffixes."""
+    """Piece and packed span of each run of repeated suffixes."""
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (piece, first), (_, last) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-    spans = np.empty(len(piece), SPAN)
-    spans["start"], spans["end"] = pieces["start"][piece] + first.astype(np.uint64), pieces["start"][piece] + (last + length - 1).astype(np.uint64)
-    return piece, spans
+    return piece, (pieces["start"][piece].astype(np.int64) + first << LENGTH_BITS) + last - first + length - 1
 
 
 def find_repeats(shares: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, key and spans (packed starts and ends) of repeated strings, from each bucket's shares."""
+    """doc_id, key and packed span of each run of repeated strings, from each bucket's shares."""
 
     def search(table: pa.Table) -> pa.Table:
         shares = [_unpack(b) for b in table.column("share").to_pylist()]
@@ -256,26 +269,22 @@ def find_repeats(shares: DataFrame, length: int = LENGTH) -> DataFrame:
         text = np.concatenate([s[4] for s in shares])
         del shares
         piece, spans = _spans(repeated_suffixes(pieces, text, ids[pieces["doc"]], length), pieces, length)
-        known = np.empty(len(settled), SPAN)
-        known["start"], known["end"] = settled["start"], settled["start"] + settled["suffixes"].astype(np.uint64) + np.uint64(length - 1)
-        docs, spans = np.concatenate([pieces["doc"][piece], settled["doc"]]), np.concatenate([spans, known])
-        order = np.argsort(docs, kind="stable")
-        cuts = np.flatnonzero(np.diff(docs[order].astype(np.int64), prepend=-1))
-        owners = docs[order][cuts]
-        packed = [s.tobytes() for s in np.split(spans[order], cuts[1:])] if len(order) else []
-        return pa.table({"doc_id": pa.array(ids[owners], pa.int64()), "key": pa.array(keys[owners], pa.int64()), "spans": pa.array(packed, pa.binary())})
+        known = (settled["start"].astype(np.int64) << LENGTH_BITS) + settled["suffixes"] + length - 1
+        docs = np.concatenate([pieces["doc"][piece], settled["doc"]])
+        return pa.table({"doc_id": ids[docs], "key": keys[docs], "span": np.concatenate([spans, known])})
 
-    return shares.groupBy("bucket").applyInArrow(search, "doc_id long, key long, spans binary")
+    return shares.groupBy("bucket").applyInArrow(search, "doc_id long, key long, span long")
 
 
-def merge_spans(packed: list[bytes]) -> list[tuple[int, int]]:
+def merge_spans(packed: list[int]) -> list[tuple[int, int]]:
     """Maximal runs covered by packed spans; spans that touch become one."""
-    spans = np.sort(np.frombuffer(b"".join(packed), SPAN), order="start")
+    spans = np.sort(np.array(packed, np.int64))
     if not len(spans):
         return []
-    reach = np.maximum.accumulate(spans["end"])
-    new = np.append(True, spans["start"][1:] > reach[:-1])
-    return list(zip(spans["start"][new].tolist(), reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)].tolist()))
+    starts = spans >> LENGTH_BITS
+    reach = np.maximum.accumulate(starts + (spans & (1 << LENGTH_BITS) - 1))
+    new = np.append(True, starts[1:] > reach[:-1])
+    return list(zip(starts[new].tolist(), reach[np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)].tolist()))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -291,7 +300,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     keyed = texts.withColumn("key", F.crc32("text"))
     shares = deal_suffixes(keyed.where("doc_id is not null"), max(1, -(-size // BUCKET_BYTES)), length)
-    spans = find_repeats(shares, length).groupBy("doc_id", "key").agg(F.collect_list("spans").alias("packed"))
+    spans = find_repeats(shares, length).groupBy("doc_id", "key").agg(F.collect_list("span").alias("packed"))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=6)
