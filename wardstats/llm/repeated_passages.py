@@ -32,7 +32,7 @@ LENGTH = 50
 #: Bytes of the strings that samples are chosen by.
 SAMPLE = 12
 #: Text that a task cuts into pieces at once, and text whose suffixes share a bucket.
-SLICE_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
+SLICE_BYTES, BUCKET_BYTES = 3 << 20, 8 << 20
 
 #: Odd 64-bit constants of the hashes.
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xFF51AFD7ED558CCD)
@@ -46,15 +46,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(n, base, np.uint64)), dtype=np.uint64)
 
 
-def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes from each place on."""
-    room = 1 << max(16, len(data).bit_length())
-    sums = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, room)[: len(data)], dtype=np.uint64)
-    found = sums[length - 1 :].copy()
-    found[1:] -= sums[:-length]
-    found *= _powers(pow(BASE, -1, 1 << 64), room)[: len(found)]
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums up to each place from which the hash of any string follows."""
+    sums = data.astype(np.uint64)
+    sums += np.uint64(1)
+    sums *= _powers(BASE, 1 << max(16, len(data).bit_length()))[: len(data)]
+    return np.cumsum(sums, out=sums)
+
+
+def _string_hashes(sums: np.ndarray, length: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on, or from some."""
+    found = sums[length - 1 :][starts].copy()
+    found -= np.append(np.uint64(0), sums[:-length])[starts]
+    found *= _powers(pow(BASE, -1, 1 << 64), 1 << max(16, len(sums).bit_length()))[: len(sums) - length + 1][starts]
     found ^= found >> np.uint64(32)
-    return found * MIX
+    found *= MIX
+    return found
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -73,7 +80,8 @@ def cut_pieces(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
     if len(data) < length:
         return data, np.empty(0, PIECE), np.empty(0, np.uint64), np.empty(0, np.uint64)
-    hashes = _string_hashes(data, SAMPLE)
+    sums = _running_sums(data)
+    hashes = _string_hashes(sums, SAMPLE)
     # The least hash of each window, the first one if there are several.
     least = hashes & ~np.uint64(0xFFFFFFFF) | np.arange(len(hashes), dtype=np.uint64)
     window, width = length - SAMPLE + 1, 1
@@ -81,7 +89,8 @@ def cut_pieces(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np
         step = min(width, window - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    sample = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    sample = (least & np.uint64(0xFFFFFFFF)).astype(np.int32)
+    del least
     doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends, prepend=0))
     inside = doc[: len(sample)] == doc[length - 1 :]
     new = np.append(True, (sample[1:] != sample[:-1]) | (doc[1 : len(sample)] != doc[: len(sample) - 1])) | ~inside
@@ -90,9 +99,8 @@ def cut_pieces(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np
     first, suffixes = first[inside[first]], suffixes[inside[first]]
     pieces = np.empty(len(first), PIECE)
     pieces["doc"], pieces["start"], pieces["suffixes"], pieces["sample"] = doc[first], first, suffixes, sample[first] - first
-    whole = _string_hashes(data, length)
     # A piece is told by its first and its last string and its number of suffixes.
-    text_hash = whole[first] * np.uint64(BASE) + whole[first + suffixes - 1] * MIX + suffixes.astype(np.uint64)
+    text_hash = _string_hashes(sums, length, first) * np.uint64(BASE) + _string_hashes(sums, length, first + suffixes - 1) * MIX + suffixes.astype(np.uint64)
     return data, pieces, hashes[sample[first]], text_hash
 
 
