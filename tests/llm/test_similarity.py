@@ -129,3 +129,19 @@ def test_leaks_are_found_and_clean_documents_kept(spark, no_documents):
     assert found == {(1, 0, 200), (2, 0, 0), (3, 1, 90)}
     assert drop_leaks(frame, benchmark).count() == len(docs) + 1 - 3
     assert find_leaks(no_documents, benchmark).count() == 0
+
+
+def test_dropping_similar_documents_does_not_depend_on_how_files_are_read(spark, tmp_path):
+    texts = [f"{i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(40)] * 3
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows.coalesce(2).write.parquet(str(tmp_path / "docs"))
+    settings = {"spark.sql.files.minPartitionNum": "7", "spark.sql.files.openCostInBytes": "1"}
+    for docs in (spark.read.parquet(str(tmp_path / "docs")), rows.repartition(3)):
+        left = drop_similar(docs)
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            assert sorted(r.text for r in left.collect()) == sorted(set(texts))
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
