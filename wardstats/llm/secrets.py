@@ -249,6 +249,7 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
         for batch in slices(batches):
             found = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t, shared.value)] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(span))], ["doc_id", "secrets"])
+        _tokens.start()  # the worker may go on with other work
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(find, "doc_id long, secrets array<struct<kind string, start long, end long>>")
 
@@ -269,6 +270,7 @@ def mask_secrets(docs: DataFrame, tagger: SecretTagger) -> DataFrame:
         for batch in slices(batches):
             at = batch.schema.get_field_index("text")
             yield batch.set_column(at, "text", pa.array([masked(t) for t in batch.column(at).to_pylist()], pa.string()))
+        _tokens.start()  # the worker may go on with other work
 
     return docs.mapInArrow(mask, docs.schema)
 

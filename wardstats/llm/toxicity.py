@@ -123,6 +123,11 @@ class ExampleIndex:
             return self.prior, [], []
         return *self._judge(tuple(vector.items())), [self.terms[i] for i in vector]
 
+    def forget(self) -> None:
+        """Drop what was remembered of the texts judged so far."""
+        self.plain.clear()
+        self._judge.cache_clear()
+
     def __getstate__(self):
         return self.__dict__ | {"plain": set()}
 
@@ -149,6 +154,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
             found = [shared.value.judge(t or "") for t in batch.column("text").to_pylist()]
             columns = [pa.array(list(x), kind) for x, kind in zip(zip(*found), (pa.float64(), pa.list_(pa.int64()), pa.list_(pa.string())))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+        shared.value.forget()  # the worker may go on with other work
 
     kept = docs.drop(*added)
     kinds = (DoubleType(), ArrayType(LongType()), ArrayType(StringType()))
