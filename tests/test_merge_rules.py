@@ -115,7 +115,7 @@ def test_store_run_matches_and_is_idempotent(spark, root):
     again = store.apply_feed_files(spark, root, target)
     assert again.count() == 0
     assert store.store_table(spark, target, "weekly_capacity").count() == expected.count()
-    quarantine = spark.read.parquet(os.path.join(target, "quarantine"))
+    quarantine = store.store_table(spark, target, "quarantine")
     assert quarantine.filter("reason = 'not_available'").count() == 1
 
 
@@ -125,7 +125,7 @@ def test_init_store_never_overwrites(spark, tmp_path):
     assert summary == {"facilities": 0, "weekly_capacity": 0, "quality_ratings": 0, "load_ledger": 0}
     with pytest.raises(ValueError):
         store.init_store(spark, target)
-    assert store.current_run(spark, target) == (0, "seed")
+    assert store.open_store(spark, target).version == 0
 
 
 def test_results_do_not_depend_on_partition_count(spark):

@@ -1,13 +1,16 @@
 """Command line: run a load, a stream or a report job.
 
     python -m wardstats init   --store STORE
+    python -m wardstats reset  --store STORE
+    python -m wardstats withdraw --store STORE FILE_ID...
     python -m wardstats load-csv --store STORE --kind capacity|ratings [--date YYYY-MM-DD] PATH...
     python -m wardstats load   --tables ROOT --store STORE [--seed]
     python -m wardstats stream --tables ROOT --store STORE --landing DIR --kind capacity|ratings
     python -m wardstats report NAME --tables ROOT [--week YYYY-MM-DD] [--state XX] [--zip ZIP]
                                [--emergency-only] [--scores N ...] [--out PATH]
 
-``load-csv`` takes the files as they were delivered; ratings files need the
+``reset`` starts a store over and ``withdraw`` takes wrongly delivered files back
+out of it. ``load-csv`` takes the files as they were delivered; ratings files need the
 date of their snapshot. ``report`` runs any job of ``wardstats.plans`` by name and writes its rows
 as Parquet to ``--out`` (or shows the first rows). The session takes its
 master and settings from ``spark-submit``; a shared ``spark.checkpoint.dir``
@@ -19,12 +22,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from wardstats.plans import facilities, feeds, loads, ratings, reports, sites, store, trends
+from wardstats.plans import facilities, feeds, loads, ratings, reports, restore, sites, store, trends
 from wardstats.session import build_session
 from wardstats.sources.landed import read_landed_files
 from wardstats.streaming.loader import run_feed_stream
 
-MODULES = (loads, reports, ratings, trends, facilities, feeds, sites)
+MODULES = (loads, reports, ratings, trends, facilities, feeds, sites, restore)
 
 
 def _job(name: str):
@@ -40,6 +43,11 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     init = sub.add_parser("init", help="create a store with empty tables")
     init.add_argument("--store", required=True)
+    reset = sub.add_parser("reset", help="empty the tables of a store; earlier versions stay readable")
+    reset.add_argument("--store", required=True)
+    withdraw = sub.add_parser("withdraw", help="take loaded files back out of a store")
+    withdraw.add_argument("--store", required=True)
+    withdraw.add_argument("file_ids", type=int, nargs="+")
     load_csv = sub.add_parser("load-csv", help="load delivered CSV files into a store")
     load_csv.add_argument("--store", required=True)
     load_csv.add_argument("--kind", choices=("capacity", "ratings"), required=True)
@@ -69,6 +77,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "init":
         store.init_store(spark, args.store)
+    elif args.command == "reset":
+        store.reset_store(spark, args.store).show()
+    elif args.command == "withdraw":
+        ids = spark.createDataFrame([(i,) for i in args.file_ids], "file_id long")
+        store.withdraw_files(spark, args.store, ids).show(truncate=False)
     elif args.command == "load-csv":
         files = read_landed_files(spark, args.paths, args.kind, args.date)
         store.load_csv_files(spark, args.store, files).show(1000, truncate=False)

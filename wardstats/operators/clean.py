@@ -43,6 +43,19 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: str, values: Sequ
     return df.groupBy(*keys).agg(packed).select(*keys, "_first.*")
 
 
+def counted_firsts(norm: DataFrame, keep: Column, key: str) -> DataFrame:
+    """The first line per file and ``key`` among the rows to keep, with ``raw_rows``, the rows it stands for.
+
+    Each file's other rows are counted under a NULL key, so that one pass over a
+    feed gives both its batches and how many rows were read.
+    """
+    known = norm.withColumn(key, F.when(keep, F.col(key)))
+    values = [c for c in norm.columns if c not in ("file_id", "line_no", key)]
+    first = F.min(F.struct("line_no", *values)).alias("_first")
+    grouped = known.groupBy("file_id", key).agg(first, F.count("*").alias("raw_rows"))
+    return grouped.select("file_id", key, "_first.*", "raw_rows")
+
+
 # ---------------------------------------------------------------- capacity
 
 

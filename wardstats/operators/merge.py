@@ -51,16 +51,6 @@ def last_writes(rows: DataFrame, files: DataFrame, key: str, values: Sequence[st
     return ordered.groupBy(key).agg(packed).select(key, *[f"_w.{v}" for v in values], "_w.file_id")
 
 
-def append_new_keys(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The stored table after appending ``incoming`` rows whose key is not stored yet.
-
-    Stored rows get ``file_id`` NULL; appended rows keep theirs.
-    """
-    new = incoming.join(stored.select(*keys), list(keys), "left_anti")
-    old = stored.select(*columns, F.lit(None).cast("bigint").alias("file_id"))
-    return old.unionByName(new.select(*columns, "file_id"))
-
-
 def overwrite_columns(dim: DataFrame, key: str, updates: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Upsert the dimension: each update frame sets its own columns for its keys.
 

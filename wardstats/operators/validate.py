@@ -10,6 +10,7 @@ number of rules. Key rules need one aggregation per key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,11 +78,6 @@ def duplicate_key_rows(df: DataFrame, keys: Sequence[str], keep: Sequence[str],
     )
 
 
-def null_rows(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """``not_null`` violations for each NULL in ``cols``."""
-    return row_violations(df, keep, [("not_null", c, F.col(c).isNull()) for c in cols])
-
-
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str, parent_key: str, keep: Sequence[str]) -> DataFrame:
     """``references`` violations: child rows whose ``on`` value is not a parent key."""
     keys = parent.select(F.col(parent_key).alias("_pk")).distinct()
@@ -106,15 +102,18 @@ def measure_rule_checks() -> list[Check]:
 VIOLATION_COLUMNS = ("file_id", "line_no", "hospital_id", "rule", "column")
 
 
-def capacity_violations_of(batch: DataFrame) -> DataFrame:
-    """Every rule a capacity batch (as kept by the cleaning, still text) breaks."""
+def capacity_checked(batch: DataFrame) -> tuple[DataFrame, list[Check]]:
+    """A capacity batch with its values parsed and repaired, and the rules that each row must keep.
+
+    A batch has one row for each facility of a file, so its keys are unique by
+    construction and need no check.
+    """
     rows = repair_measures(parse_measures(batch)).withColumns({
         "hospital_id": F.col("hospital_pk"),
         "collection_week": parse_week("week_text"),
         "_lat": point_text("point_text", 2),
         "_lon": point_text("point_text", 1),
     })
-    keep = ["file_id", "line_no", "hospital_id"]
     checks: list[Check] = [("type", "collection_week", "week_text IS NOT NULL AND collection_week IS NULL")]
     checks += [
         ("type", m, f"{m}_text IS NOT NULL AND NOT ({m}_text RLIKE {sql_literal(DECIMAL_PATTERN)})") for m in MEASURES
@@ -127,13 +126,13 @@ def capacity_violations_of(batch: DataFrame) -> DataFrame:
         ("not_null", "hospital_id", "hospital_id IS NULL"),
         ("not_null", "collection_week", "week_text IS NULL"),
     ]
-    checks += measure_rule_checks()
-    per_row = row_violations(rows, keep, checks)
-    dupes = duplicate_key_rows(
-        rows.filter(F.col("collection_week").isNotNull()), ["file_id", "hospital_id", "collection_week"], keep,
-        "hospital_id",
-    )
-    return per_row.unionByName(dupes).select(*VIOLATION_COLUMNS)
+    return rows, checks + measure_rule_checks()
+
+
+def capacity_violations_of(batch: DataFrame) -> DataFrame:
+    """Every rule a capacity batch (as kept by the cleaning, still text) breaks."""
+    rows, checks = capacity_checked(batch)
+    return row_violations(rows, ["file_id", "line_no", "hospital_id"], checks).select(*VIOLATION_COLUMNS)
 
 
 def capacity_batch_violations(feed: DataFrame, per_week: bool = False) -> DataFrame:
@@ -141,19 +140,18 @@ def capacity_batch_violations(feed: DataFrame, per_week: bool = False) -> DataFr
     return capacity_violations_of(capacity_batch(feed, per_week=per_week))
 
 
-def rating_violations_of(batch: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every rule a ratings batch (as kept by the cleaning, still text) breaks.
+def rating_checked(batch: DataFrame, manifest: DataFrame) -> tuple[DataFrame, list[Check]]:
+    """A ratings batch dated by its files' snapshot dates, and the rules that each row must keep.
 
-    Only files the manifest lists as ratings files are checked; each row is
-    dated by its file's snapshot date.
+    Only files the manifest lists as ratings files are checked. As for capacity,
+    a batch's keys are unique by construction.
     """
     files = manifest.filter(F.col("feed_kind") == "ratings").select(
         "file_id", "snapshot_date", parse_iso_date("snapshot_date").alias("date")
     )
     rows = batch.join(files, "file_id").withColumn("hospital_id", F.col("facility_id"))
-    keep = ["file_id", "line_no", "hospital_id"]
     rated = ~F.coalesce(F.col("rating_text") == NOT_AVAILABLE, F.lit(False))
-    checks: list[Check] = [
+    return rows, [
         # NULL, non-integer or overflowing rating text leaves the score NULL.
         ("not_null", "quality_score", rated & to_score("rating_text").isNull()),
         ("not_null", "date", F.col("snapshot_date").isNull()),
@@ -161,11 +159,18 @@ def rating_violations_of(batch: DataFrame, manifest: DataFrame) -> DataFrame:
         ("type", "emergency_service", F.col("emergency_text").isNotNull() & ~is_flag_text("emergency_text")),
         ("type", "date", F.col("snapshot_date").isNotNull() & F.col("date").isNull()),
     ]
-    per_row = row_violations(rows, keep, checks)
-    dupes = duplicate_key_rows(
-        rows.filter(rated & F.col("date").isNotNull()), ["file_id", "hospital_id", "date"], keep, "hospital_id"
-    )
-    return per_row.unionByName(dupes).select(*VIOLATION_COLUMNS)
+
+
+def rating_violations_of(batch: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every rule a ratings batch (as kept by the cleaning, still text) breaks."""
+    rows, checks = rating_checked(batch, manifest)
+    return row_violations(rows, ["file_id", "line_no", "hospital_id"], checks).select(*VIOLATION_COLUMNS)
+
+
+def breaks_rules(checks: Sequence[Check]) -> Column:
+    """Whether a row breaks any of the checks."""
+    conditions = [F.expr(c) if isinstance(c, str) else c for _, _, c in checks]
+    return reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in conditions])
 
 
 def rating_batch_violations(feed: DataFrame, manifest: DataFrame) -> DataFrame:
