@@ -239,7 +239,7 @@ def landed_feed(files: DataFrame, kind: str) -> tuple[dict[str, DataFrame], Data
     rows = feed_rows(files, kind)
     rows.write.parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
-    problems = rows.where("problem is not null").select("file_id", "problem")
+    problems = rows.where("problem is not null").groupBy("file_id").agg(F.min_by("problem", "line_no").alias("problem"))
     manifest = files.where(F.col("feed_kind") == kind).drop("content").join(problems, "file_id", "left_anti")
     table = {"capacity": "capacity_feed", "ratings": "rating_feed"}[kind]
     return {"feed_files": manifest, table: rows.where("problem is null").drop("problem")}, problems
