@@ -9,7 +9,7 @@ import numpy as np
 from tests.llm.conftest import TEXTS, documents
 from wardstats.llm import ngram_join
 from wardstats.llm.decontamination import drop_leaks, find_leaks
-from wardstats.llm.fingerprints import differing_sections, fingerprint, fingerprint_edits
+from wardstats.llm.fingerprints import differing_sections, fingerprint, fingerprint_edits, likeness
 from wardstats.llm.ngram_join import drop_similar, join_similar, part_keys
 
 
@@ -98,6 +98,15 @@ def test_fingerprints_of_edits(spark, no_documents):
     assert fingerprint_edits(no_documents).count() == 0
 
 
+def test_likeness_counts_pieces_and_not_line_breaks(spark):
+    """Against a plain version, over texts made up for the test."""
+    texts = ["", "\n", "\n\n", "apple\n", "zebra\n", "\n\nzebra", "zebra\n\napple\n" + "x" * 50, "x" * 48 + "yz"]
+    frame = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    for r in frame.withColumn("alike", likeness(fingerprint(frame.a), fingerprint(frame.b))).collect():
+        x, y = ({p[i : i + 48] for p in t.split("\n") for i in range(0, len(p), 48)} for t in (r.a, r.b))
+        assert r.alike == (1 if r.a == r.b else 2 * len(x & y) / max(1, len(x) + len(y)))
+
+
 def test_odd_rows_have_fingerprints(odd_documents):
     assert fingerprint_edits(odd_documents).count() == len(TEXTS)
 

@@ -37,9 +37,10 @@ def fingerprint(text: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of pieces that two fingerprints have in common: 1 for equal roots, 0 for no piece."""
-    pieces = lambda f: F.array_distinct(F.split(F.translate(F.substring_index(f, ":", -1), "./", "  "), " +"))
+    # Marks with nothing between them, as of empty lines, are no pieces.
+    pieces = lambda f: F.array_remove(F.array_distinct(F.split(F.translate(F.substring_index(f, ":", -1), "./", "  "), " +")), "")
     x, y = pieces(a), pieces(b)
-    shared = 2 * F.size(F.array_intersect(x, y)) / (F.size(x) + F.size(y))
+    shared = 2 * F.size(F.array_intersect(x, y)) / F.greatest(F.size(x) + F.size(y), F.lit(1))
     return F.when(F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1), 1.0).otherwise(shared)
 
 
