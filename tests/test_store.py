@@ -125,7 +125,7 @@ def test_a_withdrawn_file_might_never_have_come(spark, root, tmp_path, gone):
 def test_withdrawing_files_of_a_month_equals_a_load_without_them(spark):
     tables = table_root("sf0.001")
     manifest = read_table(spark, tables, "feed_files").where("not (feed_kind = 'capacity' and date_format(arrived_at, 'yyyy-MM') = '2022-11')")
-    expected = loads._weekly_after(loads.Backlog(spark, tables, tables={"feed_files": manifest}))
+    expected = loads.weekly_after(loads.Backlog(spark, tables, tables={"feed_files": manifest}))
     found = restore.withdraw_feed_file(spark, tables)
     assert rows(found) == rows(expected) and found.columns == expected.columns
 

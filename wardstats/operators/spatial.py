@@ -64,17 +64,18 @@ def _block_bound_km(lat: Column, lon: Column, cy: Column, cx: Column, size: floa
     return F.least(south, north, west, east)
 
 
-def candidate_sites(candidates: DataFrame, id_col: str, lat: str, lon: str) -> DataFrame:
+def candidate_sites(candidates: DataFrame, id_col: str, lat: str, lon: str, within: Sequence[str] = ()) -> DataFrame:
     """Distinct candidate coordinates with their smallest and second smallest id."""
-    pts = candidates.select(F.col(id_col).alias("cid"), F.col(lat).alias("clat"), F.col(lon).alias("clon"))
-    first = pts.groupBy("clat", "clon").agg(F.min("cid").alias("id1"))
+    site = [*within, "clat", "clon"]
+    pts = candidates.select(*within, F.col(id_col).alias("cid"), F.col(lat).alias("clat"), F.col(lon).alias("clon"))
+    first = pts.groupBy(*site).agg(F.min("cid").alias("id1"))
     second = (
-        pts.join(first, ["clat", "clon"])
+        pts.join(first, site)
         .filter(F.col("cid") != F.col("id1"))
-        .groupBy("clat", "clon")
+        .groupBy(*site)
         .agg(F.min("cid").alias("id2"))
     )
-    return first.join(second, ["clat", "clon"], "left")
+    return first.join(second, site, "left")
 
 
 def nearest_neighbour(
@@ -85,19 +86,22 @@ def nearest_neighbour(
     lon: str = "lon",
     levels: Sequence[float] = DEFAULT_LEVELS,
     checkpoint: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """For each query row, the nearest candidate with a different id.
 
     Both frames carry ``id_col``, ``lat`` and ``lon`` in degrees (doubles).
     Returns (``id_col``, nearest_id, distance_km); ties go to the smallest
-    id; both NULL when no other candidate exists. Between levels the
+    id; both NULL when no other candidate exists. With ``within``, columns of
+    both frames such as a week, a query meets only candidates that share their
+    values, and the result has these columns too. Between levels the
     remaining queries are checkpointed, which cuts the plan's lineage.
     """
-    sites = candidate_sites(candidates, id_col, lat, lon)
+    sites = candidate_sites(candidates, id_col, lat, lon, within)
     if checkpoint:
         # Every level probes the same sites: compute them once.
         sites = sites.checkpoint()
-    pending = queries.select(F.col(id_col).alias("qid"), F.col(lat).alias("qlat"), F.col(lon).alias("qlon"))
+    pending = queries.select(*within, F.col(id_col).alias("qid"), F.col(lat).alias("qlat"), F.col(lon).alias("qlon"))
     settled: list[DataFrame] = []
     for i, size in enumerate(levels):
         last = i == len(levels) - 1
@@ -109,27 +113,27 @@ def nearest_neighbour(
                 F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
             ).alias("_o"),
         ).select(
-            "qid", "qlat", "qlon", "cy", "cx",
+            *within, "qid", "qlat", "qlon", "cy", "cx",
             (F.col("cy") + F.col("_o.dy")).alias("py"),
             (F.col("cx") + F.col("_o.dx")).alias("px"),
         )
         pairs = probes.join(
-            s.select(F.col("cy").alias("py"), F.col("cx").alias("px"), "clat", "clon", "id1", "id2"), ["py", "px"]
+            s.select(*within, F.col("cy").alias("py"), F.col("cx").alias("px"), "clat", "clon", "id1", "id2"), [*within, "py", "px"]
         ).withColumn("cid", F.when(F.col("id1") != F.col("qid"), F.col("id1")).otherwise(F.col("id2")))
         pairs = pairs.filter(F.col("cid").isNotNull()).withColumn(
             "d", haversine_km(F.col("qlat"), F.col("qlon"), F.col("clat"), F.col("clon"))
         )
-        best = pairs.groupBy("qid").agg(F.min(F.struct("d", "cid")).alias("b"))
+        best = pairs.groupBy(*within, "qid").agg(F.min(F.struct("d", "cid")).alias("b"))
         q = q.withColumn("bound", _block_bound_km(F.col("qlat"), F.col("qlon"), F.col("cy"), F.col("cx"), size))
-        scored = q.join(best, "qid", "left").select("qid", "qlat", "qlon", "bound", "b")
+        scored = q.join(best, [*within, "qid"], "left").select(*within, "qid", "qlat", "qlon", "bound", "b")
         if checkpoint and not last:
             scored = scored.checkpoint()
         # A small margin keeps rounding in the bound from settling a query early.
         done = F.lit(True) if last else (F.col("b").isNotNull() & (F.col("b.d") < F.col("bound") - F.lit(1e-6)))
-        settled.append(scored.filter(done).select("qid", F.col("b.cid").alias("nearest_id"), F.col("b.d").alias("distance_km")))
+        settled.append(scored.filter(done).select(*within, "qid", F.col("b.cid").alias("nearest_id"), F.col("b.d").alias("distance_km")))
         if last:
             break
-        pending = scored.filter(~done).select("qid", "qlat", "qlon")
+        pending = scored.filter(~done).select(*within, "qid", "qlat", "qlon")
         if checkpoint and pending.isEmpty():
             break
     out = settled[0]

@@ -200,7 +200,8 @@ def rejected_feed_files(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- merging
 
 
-def _weekly_after(b: Backlog) -> DataFrame:
+def weekly_after(b: Backlog) -> DataFrame:
+    """The stored facts and those the backlog adds, with the file that wrote each (NULL if stored before)."""
     stored = b.table("weekly_capacity")
     new = b.new_weekly(stored)
     old = stored.select(*WEEKLY_KEYS, *MEASURES, F.lit(None).cast("bigint").alias("file_id"))
@@ -209,12 +210,12 @@ def _weekly_after(b: Backlog) -> DataFrame:
 
 def load_capacity_files(spark: SparkSession, root: str) -> DataFrame:
     """The weekly fact table after loading every accepted capacity file in delivery order."""
-    return _weekly_after(Backlog(spark, root))
+    return weekly_after(Backlog(spark, root))
 
 
 def backfill_capacity_files(spark: SparkSession, root: str) -> DataFrame:
     """As ``load_capacity_files``, keeping one row per facility and week in each file."""
-    return _weekly_after(Backlog(spark, root, per_week=True))
+    return weekly_after(Backlog(spark, root, per_week=True))
 
 
 def _ratings_after(b: Backlog) -> DataFrame:
@@ -248,7 +249,7 @@ def landed_feed(files: DataFrame, kind: str) -> tuple[dict[str, DataFrame], Data
 def load_capacity_csv(spark: SparkSession, root: str) -> DataFrame:
     """The weekly fact table after loading the capacity files of ``landed_files`` from their text."""
     tables, _ = landed_feed(read_table(spark, root, "landed_files"), "capacity")
-    return _weekly_after(Backlog(spark, root, tables=tables))
+    return weekly_after(Backlog(spark, root, tables=tables))
 
 
 def load_ratings_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,30 @@ def nearest_emergency_facility(spark: SparkSession, root: str) -> DataFrame:
     return mapped.select("id").join(found, "id", "left").select("id", "nearest_id", "distance_km")
 
 
+def icu_transfer_options(spark: SparkSession, root: str) -> DataFrame:
+    """For each facility and week with a full ICU, the nearest facility with a free ICU bed that week.
+
+    An ICU with fewer than one free bed is full; one with unknown beds is
+    neither full nor an option. Distances and ties are those of
+    ``nearest_emergency_facility``; NULLs when no facility had a free bed.
+    """
+    places = read_table(spark, root, "facilities").select(
+        F.col("id").alias("hospital_id"), F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"),
+    ).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    beds = read_table(spark, root, "weekly_capacity").select(
+        "hospital_id", "collection_week", "icu_beds",
+        (F.col("icu_beds") - F.col("icu_bed_occupied")).cast("decimal(18,4)").alias("free_icu_beds"),
+    )
+    weekly = beds.filter(F.col("free_icu_beds").isNotNull()).join(places, "hospital_id")
+    full = weekly.filter((F.col("icu_beds") > 0) & (F.col("free_icu_beds") < 1))
+    free = weekly.filter(F.col("free_icu_beds") >= 1)
+    found = nearest_neighbour(full, free, id_col="hospital_id", within=["collection_week"])
+    options = free.select("collection_week", F.col("hospital_id").alias("nearest_id"), "free_icu_beds")
+    return found.join(options, ["collection_week", "nearest_id"], "left").select(
+        "hospital_id", "collection_week", "nearest_id", "distance_km", "free_icu_beds"
+    )
+
+
 def normalize_text(c: Column | str) -> Column:
     """Trim, collapse inner white space to one space and upper-case, Unicode-aware."""
     c = F.col(c) if isinstance(c, str) else c
