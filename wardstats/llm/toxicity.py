@@ -1,9 +1,9 @@
 """Toxicity by the labels of the most similar examples.
 
-Labelled examples are kept as TF-IDF vectors over the words and word stems
-that tell toxic from clean ones. A text is scored by its nearest examples by
-cosine: each votes with its squared similarity, and a prior vote for the rate
-among examples without such words keeps distant neighbours from deciding.
+Labelled examples are kept as TF-IDF vectors over all their words and the word
+stems that tell toxic from clean ones. Terms that tell the labels apart weigh
+more. A text is scored by its nearest examples by cosine: each votes the more
+the nearer it is, and a fixed vote for clean keeps distant ones from deciding.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,68 +23,100 @@ from wardstats.sources.tables import read_table
 
 #: Labelled texts that the index is built from at most.
 EXAMPLES = 8_000
-#: Terms in the vectors at most; the share of toxic examples that must have a
-#: term, and how much more often than clean ones.
-TERMS, TERM_SHARE, TERM_LIFT = 512, 0.015, 25.0
 STEM_LENGTHS = (4, 5, 6, 7)
+#: What a stem must tell of the label to be a term (mutual information in nats),
+#: and the weight of a word that tells nothing.
+STEM_GAIN, PLAIN_WEIGHT = 0.002, 0.03
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 0.25
+#: A neighbour's vote is its distance, plus the least one, to this power.
+LEAST_DISTANCE, VOTE_POWER = 0.02, -3.0
+CLEAN_VOTE = 1.0
 TOXIC_SCORE = 0.7
 #: Examples in a block of the index.
-BLOCK = 64
+BLOCK = 512
 
 WORD = re.compile(r"[^\W_]+")
-#: Words without terms that a worker remembers before it starts afresh.
-PLAIN_WORDS = 500_000
+#: Words whose terms a worker remembers before it starts afresh.
+KNOWN_WORDS = 200_000
 
 
-def terms_of(word: str) -> list[str]:
-    """A word itself, and the stems that it extends."""
-    return [word, *(f"{word[:n]}-" for n in STEM_LENGTHS if len(word) > n)]
+def stems_of(word: str) -> list[str]:
+    """The stems that a word extends."""
+    return [f"{word[:n]}-" for n in STEM_LENGTHS if len(word) > n]
+
+
+def label_gain(found: np.ndarray, found_toxic: np.ndarray, texts: int, toxic: int) -> np.ndarray:
+    """Mutual information in nats between the label and each term's presence, from numbers of texts."""
+    gain = np.zeros(len(found))
+    for among, part in ((found, found_toxic), (texts - found, toxic - found_toxic)):
+        for both, label in ((part, toxic), (among - part, texts - toxic)):
+            expected = among * label / texts
+            gain += both / texts * np.log(np.where(both > 0, both, 1) / np.where(both > 0, expected, 1))
+    return gain
 
 
 class ExampleIndex:
     """An inverted index of TF-IDF vectors with the largest weight of each block."""
 
     def __init__(self, ids: list[int], texts: list[str], toxic: list[int]):
-        found = (Counter(), Counter())
+        found, found_toxic = Counter(), Counter()
         for text, label in zip(texts, toxic):
-            found[label].update({t for w in set(WORD.findall(text.lower())) for t in terms_of(w)})
-        n_toxic, n_clean = sum(toxic), len(toxic) - sum(toxic)
-        lift = {t: (n / n_toxic) / ((found[0][t] + 0.5) / (n_clean + 1)) for t, n in found[1].items() if n >= max(3, TERM_SHARE * n_toxic)}
-        kept = sorted((t for t, x in lift.items() if x >= TERM_LIFT), key=lambda t: (-found[1][t] * math.log(lift[t]), t))[:TERMS]
-        self.terms, self.numbers, self.plain = kept, {t: i for i, t in enumerate(kept)}, set()
-        self.idf = [math.log((1 + len(texts)) / (1 + found[0][t] + found[1][t])) + 1 for t in kept]
+            words = set(WORD.findall(text.lower()))
+            terms = words.union(*map(stems_of, words))
+            found.update(terms)
+            if label:
+                found_toxic.update(terms)
+        count = lambda counter: np.fromiter((counter[t] for t in found), float, len(found))
+        seen = count(found)
+        gain = label_gain(seen, count(found_toxic), max(1, len(texts)), sum(toxic))
+        kept = [i for i, t in enumerate(found) if t[-1] != "-" or gain[i] >= STEM_GAIN]
+        names = list(found)
+        self.terms = [names[i] for i in kept]
+        self.weights = (np.log((1 + len(texts)) / (1 + seen[kept])) + 1) * (PLAIN_WEIGHT + np.sqrt(np.maximum(gain[kept], 0)))
+        self._number_terms()
         vectors = [self.vector(t) for t in texts]
-        bare = [label for v, label in zip(vectors, toxic) if not v]
-        self.prior = (sum(bare) + 0.5) / (len(bare) + 1)
         rows = [i for i, v in enumerate(vectors) if v]
+        vectors = [vectors[i] for i in rows]
         self.ids, self.toxic = np.array([ids[i] for i in rows], np.int64), np.array([toxic[i] for i in rows], float)
-        postings = [[] for _ in kept]
-        for at, i in enumerate(rows):
-            for term, weight in vectors[i].items():
-                postings[term].append((at, weight))
-        blocks = -(-len(rows) // BLOCK)
-        self.postings = [(np.array([a for a, _ in p], np.int64), np.array([w for _, w in p])) for p in postings]
-        self.cuts = [np.searchsorted(at, np.arange(blocks + 1) * BLOCK) for at, _ in self.postings]
-        self.largest = np.zeros((len(kept), blocks))
-        for term, (at, weight) in enumerate(self.postings):
-            np.maximum.at(self.largest[term], at // BLOCK, weight)
+        # Examples with the same heaviest term lie together, so that most blocks are unlike a given text.
+        self.order = np.array(sorted(range(len(rows)), key=lambda i: max((w, t) for t, w in vectors[i].items())[1]), np.int64)
+        sizes = [len(vectors[i]) for i in self.order.tolist()]
+        at = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+        terms = np.fromiter((t for i in self.order.tolist() for t in vectors[i]), np.int32, len(at))
+        weights = np.fromiter((w for i in self.order.tolist() for w in vectors[i].values()), float, len(at))
+        by_term = np.argsort(terms, kind="stable")
+        self.postings = terms[by_term], at[by_term], weights[by_term]
+        self._find_blocks()
+
+    def _number_terms(self) -> None:
+        self.numbers, self.known = {t: i for i, t in enumerate(self.terms)}, {}
+
+    def _find_blocks(self) -> None:
+        """Where each term's postings of each block begin, and the largest weight there."""
+        terms, at, weights = self.postings
+        self.blocks = -(-len(self.order) // BLOCK)
+        place = terms.astype(np.int64) * self.blocks + at // BLOCK
+        self.cuts = np.searchsorted(place, np.arange(len(self.terms) * self.blocks + 1)).astype(np.int32)
+        self.largest = np.zeros(len(self.terms) * self.blocks, np.float32)
+        np.maximum.at(self.largest, place, np.nextafter(weights.astype(np.float32), np.float32(2)))
+        self.largest = self.largest.reshape(len(self.terms), self.blocks)
+
+    def _terms_of(self, word: str) -> tuple[int, ...]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        found = self.known[word] = tuple(self.numbers[t] for t in (word, *stems_of(word)) if t in self.numbers)
+        return found
 
     def vector(self, text: str) -> dict[int, float]:
         """Unit TF-IDF vector of a text, by term number."""
-        if len(self.plain) > PLAIN_WORDS:
-            self.plain.clear()
-        counts: Counter[int] = Counter()
-        for word, n in Counter(w for w in WORD.findall(text.lower()) if w not in self.plain).items():
-            numbers = [self.numbers[t] for t in terms_of(word) if t in self.numbers]
-            if not numbers:
-                self.plain.add(word)
-            for i in numbers:
-                counts[i] += n
-        weights = {i: (1 + math.log(n)) * self.idf[i] for i, n in sorted(counts.items())}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {i: w / norm for i, w in weights.items()}
+        counts: dict[int, int] = {}
+        for word, n in Counter(WORD.findall(text.lower())).items():
+            terms = self.known.get(word)
+            for i in self._terms_of(word) if terms is None else terms:
+                counts[i] = counts.get(i, 0) + n
+        terms = sorted(counts)
+        weights = np.array([counts[i] for i in terms], float) * self.weights[terms] if terms else np.zeros(0)
+        return dict(zip(terms, (weights / math.sqrt(weights @ weights)).tolist())) if terms else {}
 
     def nearest(self, vector: dict[int, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The k most similar examples, exactly: (cosine, row), best first.
@@ -93,43 +124,49 @@ class ExampleIndex:
         Blocks are opened by the most that any of their examples can reach,
         until no unopened block can better the k-th best.
         """
-        terms, weights = list(vector), np.array(list(vector.values()))
+        terms, weights = np.array(list(vector), np.int64), np.array(list(vector.values()))
         bounds = weights @ self.largest[terms]
+        _, rows, own = self.postings
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-12:
+            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                low, high = self.cuts[term][block : block + 2]
-                at, own = self.postings[term]
-                scores[at[low:high] - block * BLOCK] += weight * own[low:high]
-            own = np.flatnonzero(scores)
-            best = sorted([*best, *((-round(scores[i], 12), block * BLOCK + i) for i in own.tolist())])[:k]
+            place = terms * self.blocks + block
+            low, size = self.cuts[place], self.cuts[place + 1] - self.cuts[place]
+            # The places of all the terms' postings in this block, one after the other.
+            at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+            scores = np.bincount(rows[at] - block * BLOCK, np.repeat(weights, size) * own[at]).round(14)
+            least = max(np.partition(scores, -k)[-k] if len(scores) > k else 0, 1e-12)
+            near = np.flatnonzero(scores >= least)
+            best = sorted([*best, *zip((-scores[near]).tolist(), self.order[near + block * BLOCK].tolist())])[:k]
         return [(-s, i) for s, i in best]
 
-    @lru_cache(maxsize=50_000)
-    def _judge(self, vector: tuple) -> tuple[float, list[int]]:
-        near = self.nearest(dict(vector))
-        votes = np.array([s * s for s, _ in near])
-        rows = [i for _, i in near]
-        score = (votes @ self.toxic[rows] + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
-        return float(score), self.ids[rows[:3]].tolist()
-
     def judge(self, text: str) -> tuple[float, list[int], list[str]]:
-        """Score, the nearest examples' ids, and the terms that led to them."""
+        """Score, the nearest examples' ids, and the text's heaviest terms, which led to them.
+
+        A text that shares no term with an example scores 0.
+        """
         vector = self.vector(text)
-        if not vector:
-            return self.prior, [], []
-        return *self._judge(tuple(vector.items())), [self.terms[i] for i in vector]
+        near = self.nearest(vector) if vector else []
+        if not near:
+            return 0.0, [], []
+        rows = [i for _, i in near]
+        distances = 1 - np.minimum([s for s, _ in near], 1)
+        votes = (distances + LEAST_DISTANCE) ** VOTE_POWER - (1 + LEAST_DISTANCE) ** VOTE_POWER
+        score = votes @ self.toxic[rows] / (votes.sum() + CLEAN_VOTE)
+        return float(score), self.ids[rows[:3]].tolist(), [self.terms[i] for i in sorted(vector, key=vector.get, reverse=True)[:5]]
 
     def forget(self) -> None:
         """Drop what was remembered of the texts judged so far."""
-        self.plain.clear()
-        self._judge.cache_clear()
+        self.known.clear()
 
     def __getstate__(self):
-        return self.__dict__ | {"plain": set()}
+        return {name: self.__dict__[name] for name in ("terms", "weights", "ids", "toxic", "order", "postings")}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._number_terms()
+        self._find_blocks()
 
 
 def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
@@ -143,8 +180,8 @@ def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """The given rows with toxic_score, toxic_examples and toxic_terms added.
 
-    A text without any of the index's terms gets their low prior score, so do
-    NULL and empty texts. Every row and column stays.
+    A text that shares no term with an example scores 0, so do NULL and empty
+    texts. Every row and column stays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     added = ["toxic_score", "toxic_examples", "toxic_terms"]
