@@ -95,7 +95,7 @@ def phrase_finder() -> ahocorasick.Automaton:
     finder = ahocorasick.Automaton()
     for kind, phrases in (("named", NAMED), ("notice", NOTICES), ("grant", dict.fromkeys(GRANTS)), ("tag", {TAG_WORDS: None})):
         for phrase, label in phrases.items():
-            finder.add_word(f" {phrase} ", (kind, label, len(phrase) + 2))
+            finder.add_word(f" {phrase} ", (kind, label, len(phrase.split())))
     finder.make_automaton()
     return finder
 
@@ -105,20 +105,23 @@ def scan_text(text: str) -> tuple:
     words = text.encode().translate(WORD_BYTES).split()
     # Phrases are ASCII, so the bytes can be read as characters one by one.
     line = f" {b' '.join(words).decode('latin-1')} "
-    places, base, labels, grants, sure, tagged = [], set(), set(), [], 0.0, False
+    places, base, labels, granted_to, sure, tagged = [], set(), set(), None, 0.0, False
+    counted, after = 0, 0
     for end, (kind, label, length) in phrase_finder().iter(line):
-        start = end - length + 1
+        # Words up to the phrase's end, counted on from the phrase before.
+        counted, after = counted + line.count(" ", after, end), end
+        start = counted - length
         if kind == "grant":
-            grants.append(end)
+            granted_to = counted
         elif kind == "tag":
             tagged = True
         else:
             if kind == "named":
-                places.append(line.count(" ", 0, start))
+                places.append(start)
                 base.add(label)
             labels.add(label)
             # A grant may have up to two words, as in "the GNU", before the notice.
-            granted = any(line.count(" ", g, start) <= 2 for g in grants[-1:])
+            granted = granted_to is not None and start - granted_to <= 2
             sure = max(sure, GRANTED if granted else MENTIONED)
     # All tags hold for the text, so all well-formed ones must be permissive.
     expressions = [e for e in map(evaluate, TAG.findall(text)) if e[0]] if tagged else []
