@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -194,11 +197,14 @@ class SecretTagger:
 
 def examples_of(text: str) -> list[tuple[np.ndarray, list[int]]]:
     """Training examples: the tokens around each secret that a pattern finds, and a part of the text without any."""
-    values = [m.span(group) for pattern, group, least in PATTERNS.values() for m in pattern.finditer(text) if len(m[group]) >= least]
+    # A pattern's secrets don't overlap, so only the last one that begins before a token can hold it.
+    values = [[m.span(group) for m in pattern.finditer(text) if len(m[group]) >= least] for pattern, group, least in PATTERNS.values()]
+    values = [v for v in values if v]
     rows, of = features(text), None
     tags = [] if values else [OUT] * len(rows)
     for token in TOKEN.finditer(text) if values else ():
-        inside = next((v for v in values if v[0] <= token.start() and token.end() <= v[1]), None)
+        last = (v[max(0, bisect_right(v, token.start(), key=itemgetter(0)) - 1)] for v in values)
+        inside = next((v for v in last if v[0] <= token.start() and token.end() <= v[1]), None)
         tags.append(OUT if inside is None else INSIDE if inside == of else BEGIN)
         of = inside
     cuts: list[list[int]] = []
@@ -233,7 +239,10 @@ def train_tagger(docs: DataFrame, texts: int = SAMPLE_TEXTS, examples: int = EXA
 def secret_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
     """All secrets of a text by start and kind; tagged ones only where no pattern found any."""
     sure = pattern_spans(text)
-    more = [s for s in tagger.spans(text) if not any(s[0] < b and a < s[1] for a, b, _ in sure)]
+    by_start = sorted(sure)
+    ends = list(accumulate((b for _, b, _ in by_start), max, initial=0))
+    # Of the secrets that begin before a tagged one ends, none may end after its start.
+    more = [s for s in tagger.spans(text) if ends[bisect_left(by_start, s[1], key=itemgetter(0))] <= s[0]]
     return sorted([*sure, *more], key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
