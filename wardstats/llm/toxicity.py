@@ -33,7 +33,7 @@ LEAST_DISTANCE, VOTE_POWER = 0.02, -3.0
 CLEAN_VOTE = 1.0
 TOXIC_SCORE = 0.7
 #: Examples in a block of the index.
-BLOCK = 512
+BLOCK = 2048
 
 WORD = re.compile(r"[^\W_]+")
 #: Words whose terms a worker remembers before it starts afresh.
@@ -100,6 +100,7 @@ class ExampleIndex:
         self.largest = np.zeros(len(self.terms) * self.blocks, np.float32)
         np.maximum.at(self.largest, place, np.nextafter(weights.astype(np.float32), np.float32(2)))
         self.largest = self.largest.reshape(len(self.terms), self.blocks)
+        self.within = at.astype(np.int64) % BLOCK
 
     def _terms_of(self, word: str) -> tuple[int, ...]:
         if len(self.known) > KNOWN_WORDS:
@@ -126,7 +127,7 @@ class ExampleIndex:
         """
         terms, weights = np.array(list(vector), np.int64), np.array(list(vector.values()))
         bounds = weights @ self.largest[terms]
-        _, rows, own = self.postings
+        own = self.postings[2]
         best: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
@@ -135,7 +136,7 @@ class ExampleIndex:
             low, size = self.cuts[place], self.cuts[place + 1] - self.cuts[place]
             # The places of all the terms' postings in this block, one after the other.
             at = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
-            scores = np.bincount(rows[at] - block * BLOCK, np.repeat(weights, size) * own[at]).round(14)
+            scores = np.bincount(self.within[at], np.repeat(weights, size) * own[at]).round(14)
             least = max(np.partition(scores, -k)[-k] if len(scores) > k else 0, 1e-12)
             near = np.flatnonzero(scores >= least)
             best = sorted([*best, *zip((-scores[near]).tolist(), self.order[near + block * BLOCK].tolist())])[:k]
