@@ -18,7 +18,8 @@ from wardstats.schemas import LOCATION_COLUMNS, PROFILE_COLUMNS
 @pytest.mark.parametrize("job,sql", [
     (audits.ignored_corrections, audits.IGNORED_CORRECTIONS_SQL),
     (audits.bad_id_matches, audits.BAD_ID_MATCHES_SQL),
-], ids=["ignored_corrections", "bad_id_matches"])
+    (audits.weekly_total_revisions, audits.WEEKLY_TOTAL_REVISIONS_SQL),
+], ids=["ignored_corrections", "bad_id_matches", "weekly_total_revisions"])
 def test_audit_matches_sql(spark, tables, job, sql):
     root = table_root(tables)
     got = rows_of_spark(job(spark, root))

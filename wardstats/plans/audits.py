@@ -115,6 +115,34 @@ def bad_id_matches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weekly_total_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each week's record count and COVID beds grew with every load that added to it.
+
+    Facts are first summed by week and file, so the running totals pass over at
+    most one row per file for each week. Facts stored before the backlog count
+    as the first load, without a file.
+    """
+    b = loads.Backlog(spark, root)
+    added = loads.weekly_after(b).groupBy("collection_week", "file_id").agg(
+        F.count("*").alias("_records"), F.sum("beds_covid").alias("_covid")
+    )
+    runs = added.join(b.manifest.select("file_id", "arrived_at", "load_order"), "file_id", "left")
+    week = Window.partitionBy("collection_week")
+    # Stored facts have no load order and so come first.
+    order = week.orderBy("load_order")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    records = F.sum("_records").over(so_far)
+    return runs.select(
+        "collection_week",
+        F.row_number().over(order).alias("revision"),
+        "file_id",
+        records.alias("hospital_records"),
+        F.sum("_covid").over(so_far).cast("double").alias("beds_covid"),
+        (records / F.sum("_records").over(week)).alias("records_share"),
+        F.datediff(F.to_date("arrived_at"), "collection_week").alias("days_after_week"),
+    )
+
+
 # Reference SQL for the jobs above, over the tables registered as views.
 
 IGNORED_CORRECTIONS_SQL = f"""
@@ -150,3 +178,16 @@ FROM n r LEFT JOIN n s ON s.address = r.address AND s.zip = r.zip
 WHERE r.file_id IS NOT NULL AND (r.pk IS NULL OR NOT regexp_full_match(r.pk, '[0-9]{6}'))
 GROUP BY ALL
 """
+
+WEEKLY_TOTAL_REVISIONS_SQL = f"""
+WITH facts AS (SELECT w.*, f.arrived_at FROM ({loads.LOAD_CAPACITY_FILES_SQL}) w LEFT JOIN feed_files f USING (file_id)),
+runs AS (SELECT DISTINCT collection_week, file_id, arrived_at FROM facts)
+SELECT r.collection_week,
+  row_number() OVER (PARTITION BY r.collection_week ORDER BY r.arrived_at NULLS FIRST, r.file_id) AS revision,
+  r.file_id, count(*) AS hospital_records, CAST(sum(f.beds_covid) AS DOUBLE) AS beds_covid,
+  count(*) / (SELECT count(*) FROM facts a WHERE a.collection_week = r.collection_week) AS records_share,
+  date_diff('day', r.collection_week, CAST(r.arrived_at AS DATE)) AS days_after_week
+FROM runs r JOIN facts f ON f.collection_week = r.collection_week
+  AND (f.file_id IS NULL OR (f.arrived_at, f.file_id) <= (r.arrived_at, r.file_id))
+GROUP BY r.collection_week, r.file_id, r.arrived_at
+"""
