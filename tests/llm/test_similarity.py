@@ -67,6 +67,13 @@ def test_join_of_large_clusters(spark, monkeypatch):
         assert [r.component_id for r in join_similar(frame, percent=percent).orderBy("doc_id").collect()] == _components(texts, percent=percent)[1]
 
 
+def test_links_of_a_large_group_grow_with_its_sets(spark):
+    met = spark.createDataFrame([(100 + i, head) for i in range(200) for head in range(1, 9)], "set_id long, head long")
+    links = ngram_join._through_least(met)
+    assert links.count() == 200 + 8
+    assert {r.component for r in ngram_join.connected_components(links).collect()} == {1}
+
+
 def test_similar_sets_have_parts_in_common():
     rng = np.random.default_rng(3)
     for percent in (60, 80, 85):
