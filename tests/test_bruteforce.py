@@ -205,7 +205,10 @@ def test_repeat_candidates_are_confirmed_row_by_row(spark):
         [(2, "capacity", 1), (3, "capacity", 1), (4, "capacity", 1)], "file_id long, feed_kind string, _candidate long"
     )
     empty = spark.createDataFrame([], "file_id long, line_no long, facility_id string")
-    got = {(r.file_id, r.repeat_of) for r in feeds._confirm_repeats(candidates, {"capacity": feed, "ratings": empty}).collect()}
+    confirmed = feeds._confirm_repeats(candidates, {"capacity": feed, "ratings": empty})
+    plan = confirmed._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "hashpartitioning" in x and "line_no" in x]  # whole rows stay where they are read
+    got = {(r.file_id, r.repeat_of) for r in confirmed.collect()}
     assert got == {(2, 1)}
 
 
