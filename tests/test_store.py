@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import table_root
-from tests.feeds import capacity_row, rating_row, write_tables
+from tests.feeds import capacity_frame, capacity_row, rating_row, write_tables
 from wardstats.plans import loads, restore, store
 from wardstats.sources.tables import read_table
 
@@ -137,3 +137,18 @@ def test_a_rebuilt_store_holds_what_the_files_give(spark, root):
     assert (first.file_id, first.name, first.type_of_hospital, str(first.rating_date), first.quality_score) == (1, "Third", "Other", "2022-07-01", 4)
     other = found["010002", "2022-09-23"]  # what the store held before plays no part
     assert (other.type_of_hospital, other.emergency_service, other.rating_date) == ("Acute Care", True, None)
+
+
+def test_raw_rows_are_not_shuffled_to_find_the_dropped_ones(spark, tmp_path):
+    # Made-up cleaned rows in several files; one in a thousand stands for a second line.
+    cleaned = spark.range(40_000).selectExpr("1L as file_id", "lpad(id, 6, '0') as id", "id as line_no", "if(id % 1000 = 0, 2L, 1L) as raw_rows")
+    cleaned.repartition(4).write.parquet(str(tmp_path / "cleaned"))
+    feed = capacity_frame(spark, [capacity_row(1, 50_000, "001000", "2022-09-23"), capacity_row(1, 1001, "001001", "2022-09-23"), capacity_row(1, 3, "x", "2022-09-23")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    try:
+        dropped = store._dropped_rows("capacity", feed, spark.read.parquet(str(tmp_path / "cleaned")))
+        assert "SortMergeJoin" not in dropped._jdf.queryExecution().sparkPlan().toString()
+        assert {(r.line_no, r.reason) for r in dropped.collect()} == {(50_000, "duplicate"), (3, "bad_id")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
