@@ -49,7 +49,33 @@ def facility_change_log(spark: SparkSession, root: str) -> DataFrame:
     is compared with that feed's row before it. A series has at most one row per
     file, however often a file repeats a facility.
     """
-    b = loads.Backlog(spark, root)
+    series = _facility_series(loads.Backlog(spark, root))
+    # The stored row has no load order and so comes first.
+    by_feed = Window.partitionBy("id", "feed").orderBy("load_order")
+    by_id = Window.partitionBy("id").orderBy("load_order")
+    runs = series.select(
+        "id", "feed", "file_id", "values",
+        (F.row_number().over(by_id) == 1).alias("inserted"),
+        F.lag("values").over(by_feed).alias("_before"),
+    ).filter(F.col("file_id").isNotNull())
+    location, profile = (F.array(*map(F.lit, columns)) for columns in (LOCATION_COLUMNS, PROFILE_COLUMNS))
+    names = F.when(F.col("feed") == LOCATION_COLUMNS[0], location).otherwise(profile).alias("_names")
+    changes = F.expr(
+        "transform(values, (v, i) -> struct(_names[i] AS column, _before[i] AS old_value, v AS new_value))"
+    )
+    return (
+        runs.select("*", names).select("file_id", "id", "inserted", F.inline(changes))
+        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select("file_id", "id", "column", "old_value", "new_value", "inserted")
+    )
+
+
+def _facility_series(b: loads.Backlog) -> DataFrame:
+    """The stored row of each facility and those that files deliver, by feed.
+
+    ``values`` has the texts of the feed's columns in their order, without the
+    names, as these rows are sorted by facility.
+    """
     stored = b.table("facilities")
     parts = []
     for rows, files, columns in (
@@ -57,9 +83,7 @@ def facility_change_log(spark: SparkSession, root: str) -> DataFrame:
         (b.profiles, b.rating_files, PROFILE_COLUMNS),
     ):
         feed = F.lit(columns[0]).alias("feed")
-        texts = F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns
-        ]).alias("values")
+        texts = F.array(*[F.col(c).cast("string") for c in columns]).alias("values")
         nothing = {c: F.lit(None).cast(files.schema[c].dataType).alias(c) for c in ("file_id", "load_order")}
         before = stored.select("id", feed, nothing["file_id"], texts, nothing["load_order"])
         runs = rows.join(files, "file_id").select("id", feed, "file_id", texts, "load_order")
@@ -67,22 +91,7 @@ def facility_change_log(spark: SparkSession, root: str) -> DataFrame:
     series = parts[0]
     for part in parts[1:]:
         series = series.unionByName(part)
-    # The stored row has no load order and so comes first.
-    by_feed = Window.partitionBy("id", "feed").orderBy("load_order")
-    by_id = Window.partitionBy("id").orderBy("load_order")
-    runs = series.select(
-        "id", "file_id", "values",
-        (F.row_number().over(by_id) == 1).alias("inserted"),
-        F.lag("values").over(by_feed).alias("_before"),
-    ).filter(F.col("file_id").isNotNull())
-    changes = F.expr(
-        "transform(values, (v, i) -> struct(v.column AS column, _before[i].value AS old_value, v.value AS new_value))"
-    )
-    return (
-        runs.select("file_id", "id", "inserted", F.inline(changes))
-        .filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select("file_id", "id", "column", "old_value", "new_value", "inserted")
-    )
+    return series
 
 
 def _address_part(name: str) -> Column:
