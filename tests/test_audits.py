@@ -65,7 +65,7 @@ def test_change_log_follows_both_feeds(spark, tmp_path):
     assert [r.new_value for r in rows if r.column == "latitude"] == ["32.000000"]
 
 
-def test_change_log_sorts_values_without_column_names(spark, tables):
+def test_change_log_sorts_values_without_column_names(spark):
     series = audits._facility_series(loads.Backlog(spark, table_root("sf0.001")))
     assert dict(series.dtypes)["values"] == "array<string>"
     assert {len(r["values"]) for r in series.select("values").distinct().collect()} == {len(LOCATION_COLUMNS), len(PROFILE_COLUMNS)}
