@@ -152,3 +152,14 @@ def test_raw_rows_are_not_shuffled_to_find_the_dropped_ones(spark, tmp_path):
         assert {(r.line_no, r.reason) for r in dropped.collect()} == {(50_000, "duplicate"), (3, "bad_id")}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_dropped_rows_are_listed_once_and_shuffled_only_where_lines_have_copies(spark, tmp_path):
+    # Made-up cleaned rows in two files, and dropped rows of which one may be there twice.
+    cleaned = str(tmp_path / "cleaned")
+    spark.range(2).selectExpr("1L as file_id", "lpad(id, 6, '0') as id", "id as line_no", "1L as raw_rows").repartition(2).write.parquet(cleaned)
+    lines = [capacity_row(1, n, "x", "2022-09-23") for n in (3, 4)]
+    for copies in (0, 2):
+        dropped = store._dropped_rows("capacity", capacity_frame(spark, lines + lines[:1] * copies), spark.read.parquet(cleaned))
+        assert ("Aggregate" in dropped._jdf.queryExecution().sparkPlan().toString()) == bool(copies)
+        assert sorted((r.line_no, r.reason) for r in dropped.collect()) == [(3, "bad_id"), (4, "bad_id")]
