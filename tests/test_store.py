@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.conftest import table_root
 from tests.feeds import capacity_frame, capacity_row, rating_row, write_tables
@@ -75,6 +76,16 @@ def test_a_run_stopped_at_any_write_can_be_started_again(spark, root, tmp_path,
     assert contents(spark, broken) == contents(spark, whole)
 
 
+def test_parts_are_written_by_code_that_the_jvm_compiles(spark, root, tmp_path, monkeypatch):
+    name, used = "spark.sql.codegen.hugeMethodLimit", []
+    before, parquet = spark.conf.get(name), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: used.append((path, spark.conf.get(name))) or parquet(self, path))
+    store.seed_store(spark, root, str(tmp_path / "store"), ["ratings"])
+    written = {path.split("/part=")[0].rsplit("/", 1)[1]: limit for path, limit in used if "/part=" in path}
+    assert written == {"facilities": "8000", "quality_ratings": "8000"}
+    assert spark.conf.get(name) == before
+
+
 def test_ledger_counts_equal_the_load_counts(spark, root, tmp_path):
     path = str(tmp_path / "store")
     store.seed_store(spark, root, path)
