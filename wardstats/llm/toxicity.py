@@ -76,13 +76,17 @@ class ExampleIndex:
         self.terms = [names[i] for i in kept]
         self.weights = (np.log((1 + len(texts)) / (1 + seen[kept])) + 1) * (PLAIN_WEIGHT + np.sqrt(np.maximum(gain[kept], 0)))
         self._number_terms()
-        vectors = [self.vector(t) for t in texts]
-        rows = [i for i, v in enumerate(vectors) if v]
-        vectors = [vectors[i] for i in rows]
+        # Vectors are kept as arrays: as dictionaries, those of all examples take several hundred MB.
+        rows, terms, weights = [], [np.empty(0, np.int32)], [np.empty(0)]
+        for i, text in enumerate(texts):
+            if vector := self.vector(text):
+                rows.append(i)
+                terms.append(np.fromiter(vector, np.int32, len(vector)))
+                weights.append(np.fromiter(vector.values(), float, len(vector)))
+        self.forget()
         self.ids, self.toxic = np.array([ids[i] for i in rows], np.int64), np.array([toxic[i] for i in rows], float)
-        at = np.repeat(np.arange(len(rows), dtype=np.int32), [len(v) for v in vectors])
-        terms = np.fromiter((t for v in vectors for t in v), np.int32, len(at))
-        weights = np.fromiter((w for v in vectors for w in v.values()), float, len(at))
+        at = np.repeat(np.arange(-1, len(rows), dtype=np.int32), list(map(len, terms)))
+        terms, weights = np.concatenate(terms), np.concatenate(weights)
         by_term = np.argsort(terms, kind="stable")
         self.postings = terms[by_term], at[by_term], weights[by_term]
         self._find_frequent()
