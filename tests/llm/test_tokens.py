@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import TEXTS
 from wardstats.llm import packing
 from wardstats.llm.corpus import tokenizer_path
+from wardstats.llm.encoding import TextEncoder
 from wardstats.llm.packing import RoundRobin, build_windows, pack_documents
 from wardstats.llm.token_counts import count_tokens
 from wardstats.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
@@ -39,6 +41,19 @@ def test_ranks_round_trip(ranks):
     assert unpack_ranks(*pack_ranks(ranks), len(ranks)).tolist() == ranks.tolist()
 
 
+@pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_letters_are_encoded_once_whatever_marks_follow(name, keeps_space):
+    encoder, asked = TextEncoder(tokenizer_path(name), keeps_space), []
+    encode = encoder._ids
+    encoder._ids = lambda tokenizer, texts: encode(tokenizer, (asked.append(t) or t for t in texts))
+    texts = ["A blorptz, blorptz!! (blorptz) Éßblorptz;", "A blorptz?! blorptz&&& don't\nblorptz: Σας ΣΑΣ, 한글.", "blorptz' <|endoftext|>, o\u0308l, \u1112\u1161\u11ab!"]
+    ids, counts = encoder.encode(pa.array(texts))
+    wanted = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == list(map(len, wanted)) and ids.tolist() == sum(wanted, [])
+    # With a space before it, and where space counts also without; the two others hold more than it.
+    assert sum("blorptz" in t for t in asked) == 3 + keeps_space
+
+
 def test_token_files_round_trip(spark, odd_documents, no_documents, tmp_path):
     write_token_files(odd_documents, str(tmp_path / "odd"), tokenizer_path("byte_bpe_50k.json"))
     rows = sorted(read_token_files(spark, str(tmp_path / "odd")).collect(), key=lambda r: r.start)
