@@ -9,7 +9,9 @@ the nearer it is, and a fixed vote for clean keeps distant ones from deciding.
 from __future__ import annotations
 
 import math
+import pickle
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from wardstats.llm.corpus import read_documents, slices
+from wardstats.llm.corpus import kept_by_worker, read_documents, slices
 from wardstats.sources.tables import read_table
 
 #: Labelled texts that the index is built from at most.
@@ -75,6 +77,7 @@ class ExampleIndex:
         names = list(found)
         self.terms = [names[i] for i in kept]
         self.weights = (np.log((1 + len(texts)) / (1 + seen[kept])) + 1) * (PLAIN_WEIGHT + np.sqrt(np.maximum(gain[kept], 0)))
+        del found, found_toxic, names  # far more than the terms that are kept
         self._number_terms()
         # Vectors are kept as arrays: as dictionaries, those of all examples take several hundred MB.
         rows, terms, weights = [], [np.empty(0, np.int32)], [np.empty(0)]
@@ -186,15 +189,43 @@ class ExampleIndex:
         self._find_frequent()
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
-    """Build the index from at most ``examples`` texts with a label, picked by a hash of their ids."""
+def _unpack(packed: bytes) -> ExampleIndex:
+    return pickle.loads(zlib.decompress(packed))
+
+
+class PackedIndex:
+    """An index as compact bytes; sent to a worker, it arrives as the ExampleIndex itself."""
+
+    def __init__(self, packed: bytes):
+        self.packed = packed
+
+    def __reduce__(self):
+        return _unpack, (self.packed,)
+
+
+def fit_examples(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> PackedIndex | ExampleIndex:
+    """Build the index from at most ``examples`` texts with a label, picked by a hash of their ids.
+
+    A task builds it: the texts and their terms take several times the memory
+    of the index, and would stay with the driver for the rest of the session.
+    """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
-    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return ExampleIndex(*(rows.column(c).to_pylist() for c in ("doc_id", "text", "toxic")))
+    rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+    def build(batches):
+        kept_by_worker.cache_clear()
+        found = [(i, t, label) for b in batches for i, t, label in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "toxic")))]
+        found.sort()
+        if found:
+            packed = zlib.compress(pickle.dumps(ExampleIndex(*map(list, zip(*found)))), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([packed], pa.binary())], ["packed"])
+
+    built = rows.repartition(1).mapInArrow(build, "packed binary").toArrow().column("packed").to_pylist()
+    return PackedIndex(built[0]) if built else ExampleIndex([], [], [])
 
 
-def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+def score_toxicity(docs: DataFrame, index: PackedIndex | ExampleIndex) -> DataFrame:
     """The given rows with toxic_score, toxic_examples and toxic_terms added.
 
     A text that shares no term with an example scores 0, so do NULL and empty
@@ -204,6 +235,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     added = ["toxic_score", "toxic_examples", "toxic_terms"]
 
     def score(batches):
+        kept_by_worker.cache_clear()  # the index needs the room
         for batch in slices(batches):
             found = shared.value.judge_all([t or "" for t in batch.column("text").to_pylist()])
             columns = [pa.array(list(x), kind) for x, kind in zip(zip(*found), (pa.float64(), pa.list_(pa.int64()), pa.list_(pa.string())))]
