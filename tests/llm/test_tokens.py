@@ -64,6 +64,14 @@ def test_token_files_round_trip(spark, odd_documents, no_documents, tmp_path):
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_ranks_of_several_texts_are_packed_as_each_alone():
+    texts = [np.array(x, np.uint32) for x in ([5], [], [255, 256, 65536, 2**24, 7], [1, 2, 3, 4])]
+    counts = np.array(list(map(len, texts)))
+    packed = pack_ranks(np.concatenate(texts), counts)
+    assert packed == tuple(map(b"".join, zip(*map(pack_ranks, texts))))
+    assert unpack_ranks(*packed, counts).tolist() == np.concatenate(texts).tolist()
+
+
 def test_packing_keeps_every_id_in_full_windows(spark, odd_documents, no_documents):
     path = tokenizer_path("word_bpe_49k.json")
     pieces = pack_documents(odd_documents, path, 2, window=64, quantum=8)

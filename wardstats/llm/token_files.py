@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,25 +25,46 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit ranks."""
-    ranks = ranks.astype("<u4")
-    lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
-    codes[: len(ranks)] = lengths - 1
+def byte_lengths(ranks: np.ndarray) -> np.ndarray:
+    """The bytes that each rank takes."""
+    return 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
+
+
+def _code_places(counts: np.ndarray) -> np.ndarray:
+    """Where the codes of all ranks stand if each text's begin with a control byte of their own."""
+    unused = -counts % 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(unused) - unused, counts)
+
+
+def pack_ranks(ranks: np.ndarray, counts: np.ndarray | None = None) -> tuple[bytes, bytes]:
+    """Control bytes and data bytes of unsigned 32-bit ranks: one text's, or those of texts with ``counts`` ranks."""
+    ranks, counts = ranks.astype("<u4"), np.array([len(ranks)]) if counts is None else counts
+    lengths = byte_lengths(ranks)
+    codes = np.zeros(int((counts + -counts % 4).sum()), np.uint8)
+    codes[_code_places(counts)] = lengths - 1
     control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
     return control.tobytes(), data.tobytes()
 
 
-def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ``count`` ranks that pack_ranks stored."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
+def unpack_ranks(control: bytes, data: bytes, counts: int | np.ndarray) -> np.ndarray:
+    """The ranks that pack_ranks stored, of one text or of several."""
+    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[_code_places(np.atleast_1d(counts))]
     at = np.cumsum(lengths, dtype=np.int64) - lengths
     words = np.ndarray((len(data),), "<u4", data + bytes(4), strides=(1,))
     return words[at] & MASKS[lengths]
 
 
+def _joined(column: pa.Array) -> bytes:
+    return b"".join(column.to_pylist())
+
+
+def _cut(data: bytes, sizes: np.ndarray) -> pa.Array:
+    """A binary column with the data's pieces of the given sizes."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """doc_id and the text's ids as little-endian unsigned 32-bit integers."""
 
@@ -74,6 +96,16 @@ def tokens_by_frequency(encoded: DataFrame) -> np.ndarray:
     return rows.column("id").to_numpy().astype(np.uint32)
 
 
+def _bounds(encoded: DataFrame, parts: int) -> np.ndarray:
+    """doc_ids that cut the documents into parts of about the same number of rows.
+
+    They are found from this one column. To let Spark find them for rows that
+    are still to be packed would pack all documents twice.
+    """
+    found = encoded.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    return np.unique(np.array([min(int(x), 2**63 - 1) for x in found], np.int64))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode every text, append ``end_id``, and write the ids under ``path``.
 
@@ -91,13 +123,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     rank_of[by_rank] = np.arange(len(by_rank))
     ranks = spark.sparkContext.broadcast(rank_of)
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _bounds(encoded, parts)
+
     def pack(batches):
         for batch in slices(batches):
-            found = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
-            packed = [pack_ranks(ranks.value[x]) for x in found]
+            counts = pc.binary_length(batch.column("ids")).to_numpy().astype(np.int64) // 4
+            found = ranks.value[np.frombuffer(_joined(batch.column("ids")), "<u4")]
+            control, data = pack_ranks(found, counts)
+            sizes = np.diff(np.append(0, np.cumsum(byte_lengths(found), dtype=np.int64))[np.append(0, np.cumsum(counts))])
+            # Rows without an id come first.
+            ids = pc.fill_null(batch.column("doc_id"), -(2**63)).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, found), pa.int64()), pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
-                ["doc_id", "n_tokens", "control", "data"],
+                [pa.array(np.searchsorted(bounds, ids), pa.int32()), batch.column("doc_id"), pa.array(counts), _cut(control, -(-counts // 4)), _cut(data, sizes)],
+                ["target", "doc_id", "n_tokens", "control", "data"],
             )
 
     def place(batches):
@@ -109,7 +148,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             start = int(ends[-1]) if len(ends) else start
 
     row = "doc_id long, n_tokens long, control binary, data binary"
-    ordered = encoded.mapInArrow(pack, row).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
+    dealt = encoded.mapInArrow(pack, f"target int, {row}").repartitionById(parts, "target").drop("target")
+    ordered = dealt.sortWithinPartitions("doc_id", "n_tokens", "data")
     ordered.mapInArrow(place, f"part long, part_start long, {row}").write.parquet(f"{path}/tokens")
 
 
@@ -129,9 +169,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches):
         for batch in slices(batches):
-            columns = [batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")]
-            ids = [ids_of.value[unpack_ranks(*x)].tobytes() for x in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+            counts = batch.column("n_tokens").to_numpy()
+            ids = ids_of.value[unpack_ranks(_joined(batch.column("control")), _joined(batch.column("data")), counts)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), _cut(ids.tobytes(), 4 * counts)], ["doc_id", "start", "n_tokens", "ids"])
 
     placed = tokens.join(offsets, "part").select("doc_id", (F.col("part_start") + F.col("offset")).alias("start"), "n_tokens", "control", "data")
     return placed.mapInArrow(unpack, "doc_id long, start long, n_tokens long, ids binary")
